@@ -21,6 +21,8 @@ LOG_TABLES = {
                  "inserted BIGINT, rejected BIGINT, skipped BIGINT"),
     "quarantine": ("table_name STRING, file_path STRING, line_no INT, reason STRING, line STRING, "
                    "landed_at TIMESTAMP"),
+    "loaded_files": ("table_name STRING, file_path STRING, landed_at TIMESTAMP, lines BIGINT, "
+                     "loaded BIGINT, quarantined BIGINT"),
 }
 
 
