@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,11 @@ def label(left: Column | str, right: Column | str) -> Column:
     return F.concat(left, F.lit("-"), right)
 
 
+# Ship this module's Python helpers to the executors by value, so tasks do not
+# depend on the package being installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _normalize_one(value):
     if value is None:
         return None

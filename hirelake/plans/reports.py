@@ -119,3 +119,15 @@ def hires_rollup_department_job(spark: SparkSession, data_dir: str, year: int =
 def forecast_quarterly_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     d = HiringData(spark, data_dir)
     return R.forecast_quarterly_hires(d.employees, d.departments)
+
+
+def report_csv_export(spark: SparkSession, data_dir: str, year: int = 2021,
+                      out_dir: str | None = None) -> DataFrame:
+    """Export the above-the-mean report as CSV with a header; return it read back."""
+    from hirelake.session import new_run_dir
+    from hirelake.sources.csv_files import read_csv, write_csv
+
+    path = out_dir or f"{new_run_dir(spark, 'report-export')}/departments_above_mean"
+    d = HiringData(spark, data_dir)
+    write_csv(R.departments_above_mean(d.employees, d.departments, year), path)
+    return read_csv(spark, path)
