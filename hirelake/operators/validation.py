@@ -118,3 +118,28 @@ def key_conflicts(validated: DataFrame, table: DataFrame) -> DataFrame:
                 .select("request_id", "id_value", F.lit("in_table").alias("reason")))
     return (repeated.unionByName(in_table)
             .select("request_id", F.col("id_value").try_cast("bigint").alias("id"), "reason"))
+
+
+def validate_any(elements: DataFrame, specs: list[TableSpec] | None = None) -> DataFrame:
+    """Validation of all tables' requests in one pass: each record is checked by
+    the rules of its request's table (one CASE over table_name)."""
+    specs = specs or list(SPECS.values())
+    rec = F.col("element")
+    table = F.col("table_name")
+    error = failed_field = id_value = bad_fields = None
+    for spec in specs:
+        e, f = first_error(spec, rec)
+        i = integer_value(field(rec, spec.key))
+        v = violations(spec, rec)
+        is_table = table == spec.name
+        if error is None:
+            error, failed_field, id_value, bad_fields = (F.when(is_table, e), F.when(is_table, f),
+                                                         F.when(is_table, i), F.when(is_table, v))
+        else:
+            error, failed_field = error.when(is_table, e), failed_field.when(is_table, f)
+            id_value, bad_fields = id_value.when(is_table, i), bad_fields.when(is_table, v)
+    extra = [c for c in ("received_at",) if c in elements.columns]
+    return (elements.where(F.col("is_object") & table.isin([s.name for s in specs]))
+            .select("request_id", "table_name", "pos", *extra,
+                    error.alias("error"), failed_field.alias("field"), F.to_json(rec).alias("record"),
+                    id_value.alias("id_value"), bad_fields.alias("violations")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.plans.jobs import job
 from hirelake.operators import reports as R
 from hirelake.operators.ingest import plan_ingest, run_ingest
 from hirelake.operators.validation import column_violations as _violations
@@ -27,6 +28,7 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.request_elements(Q.parse_bodies(Q.distinct_requests(reqs)))
 
 
+@job
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each distinct request with a valid body."""
     return Q.decode_requests(HiringData(spark, data_dir).insert_requests)
@@ -36,25 +38,30 @@ def _validate(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return validate_elements(_elements(spark, data_dir), spec).select("request_id", "pos", "error")
 
 
+@job
 def validate_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """First validation error (or null) of every employee record."""
     return _validate(spark, data_dir, EMPLOYEES)
 
 
+@job
 def validate_department_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate(spark, data_dir, DEPARTMENTS)
 
 
+@job
 def validate_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate(spark, data_dir, JOBS)
 
 
+@job
 def employee_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid employee records whose id repeats in its request or exists in employees."""
     validated = validate_elements(_elements(spark, data_dir), EMPLOYEES)
     return key_conflicts(validated, HiringData(spark, data_dir).employees)
 
 
+@job
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _violations(validate_all(_elements(spark, data_dir)))
 
@@ -64,17 +71,20 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(d, name) for name in SPECS}
 
 
+@job
 def resolve_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request with a valid body commits under one-at-a-time processing."""
     plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir))
     return plan.decisions.select("request_id", "table_name", "accepted")
 
 
+@job
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir))
     return plan.outcomes()
 
 
+@job
 def request_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every invalid record with its failing field and reason, appended to a rejects table."""
     wh = warehouse or Warehouse(spark, new_run_dir(spark, "rejects"))
@@ -85,6 +95,7 @@ def request_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return wh.read("rejects")
 
 
+@job
 def rejects_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = validate_all(_elements(spark, data_dir)).where(F.col("error").isNotNull())
     return rejects.groupBy("table_name", "error", "field").agg(
@@ -101,19 +112,23 @@ def _ingest_one(spark: SparkSession, data_dir: str, table: str,
     return wh.read(table)
 
 
+@job
 def ingest_employee_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees table after applying every employee insert request."""
     return _ingest_one(spark, data_dir, "employees")
 
 
+@job
 def ingest_department_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_one(spark, data_dir, "departments")
 
 
+@job
 def ingest_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_one(spark, data_dir, "jobs")
 
 
+@job
 def hires_by_quarter_after_ingest(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """The quarterly report over employees after all employee requests are applied."""
     d = HiringData(spark, data_dir)
@@ -121,14 +136,17 @@ def hires_by_quarter_after_ingest(spark: SparkSession, data_dir: str, year: int
     return R.hires_by_quarter(employees, d.departments, d.jobs, year)
 
 
+@job
 def redelivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.redelivered_requests(HiringData(spark, data_dir).insert_requests)
 
 
+@job
 def request_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.request_sizes(HiringData(spark, data_dir).insert_requests)
 
 
+@job
 def request_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.request_volume_by_hour(HiringData(spark, data_dir).insert_requests)
 

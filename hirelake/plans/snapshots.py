@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.plans.jobs import job
 from hirelake.operators import reports as R
 from hirelake.operators import snapshots as S
 from hirelake.session import new_run_dir
@@ -31,19 +32,23 @@ def _backup_and_read(spark: SparkSession, data_dir: str, table: str) -> DataFram
     return S.read_snapshot(spark, path).select(*SPECS[table].column_names)
 
 
+@job
 def backup_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up employees to a new Avro snapshot and return the snapshot read back."""
     return _backup_and_read(spark, data_dir, "employees")
 
 
+@job
 def backup_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backup_and_read(spark, data_dir, "departments")
 
 
+@job
 def backup_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backup_and_read(spark, data_dir, "jobs")
 
 
+@job
 def backup_all_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Entry point: one new snapshot per table; (table_name, snapshot_name, rows)."""
     root = root or new_run_dir(spark, "backups")
@@ -67,6 +72,7 @@ def restore_from_rows(warehouse: Warehouse, table: str, snapshot_rows: DataFrame
     return True
 
 
+@job
 def restore_employees(spark: SparkSession, data_dir: str,
                       snapshot: str = DEFAULT_RESTORE_SNAPSHOT) -> DataFrame:
     """The employees table after restoring one snapshot held in the backup rows."""
@@ -79,14 +85,17 @@ def restore_employees(spark: SparkSession, data_dir: str,
     return wh.read("employees")
 
 
+@job
 def list_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_catalog(HiringData(spark, data_dir).employee_backups)
 
 
+@job
 def validate_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_health(HiringData(spark, data_dir).employee_backups, EMPLOYEES)
 
 
+@job
 def snapshot_diff(spark: SparkSession, data_dir: str, older: str = DEFAULT_DIFF_OLDER,
                   newer: str = DEFAULT_DIFF_NEWER) -> DataFrame:
     rows = HiringData(spark, data_dir).employee_backups
@@ -94,6 +103,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str, older: str = DEFAULT_DIFF_
                        S.typed_snapshot_rows(rows, newer, EMPLOYEES), EMPLOYEES)
 
 
+@job
 def table_changes_since_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of employees added, removed or changed since its latest snapshot."""
     d = HiringData(spark, data_dir)
@@ -106,6 +116,7 @@ def table_changes_since_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.diff_rows(older, S.conform(d.employees, EMPLOYEES).distinct(), EMPLOYEES)
 
 
+@job
 def snapshot_hires_by_quarter(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_REPORT_SNAPSHOT,
                               year: int = 2021) -> DataFrame:
     d = HiringData(spark, data_dir)

@@ -44,6 +44,26 @@ def build_session(master: str = "local[*]", app_name: str = "hirelake",
     return configure(spark)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Jobs that cut lineage need a checkpoint folder. A cluster must name a
+    shared one; only a local-mode session (one machine) without any gets a
+    fresh folder of its own."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    import tempfile
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-checkpoints-"))
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Settings and checkpoint folder for a job run on an existing session."""
+    configure(spark)
+    ensure_checkpoint_dir(spark)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 

@@ -58,6 +58,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
+        """Current rows. The file listing is refreshed first: a write made from
+        another session (a streaming micro-batch runs in a cloned one) does not
+        invalidate this session's cached listing."""
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
