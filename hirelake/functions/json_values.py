@@ -51,3 +51,52 @@ def integer_value(value: Column) -> Column:
 
 def string_value(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
+
+
+class RecordFields:
+    """Per-field columns extracted once from a record VARIANT.
+
+    ``columns()`` adds, for every field name, the value, its JSON type, its
+    text (for strings) and its integer value (for integers and booleans);
+    the checks then read these columns instead of navigating the VARIANT
+    again for every rule.
+    """
+
+    def __init__(self, record: Column, names: list[str]):
+        self.record = record
+        self.names = list(dict.fromkeys(names))
+
+    def columns(self) -> list[Column]:
+        cols = []
+        for n in self.names:
+            v = field(self.record, n)
+            t = json_type(v)
+            cols += [v.alias(f"f__{n}"), t.alias(f"t__{n}"),
+                     F.when(t == "STRING", string_value(v)).alias(f"s__{n}"),
+                     F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("decimal(38,0)"))
+                      .otherwise(F.try_variant_get(v, "$", "decimal(38,0)")).alias(f"n__{n}")]
+        return cols
+
+    def present(self, name: str) -> Column:
+        return F.col(f"f__{name}").isNotNull()
+
+    def type(self, name: str) -> Column:
+        return F.col(f"t__{name}")
+
+    def text(self, name: str) -> Column:
+        return F.col(f"s__{name}")
+
+    def number(self, name: str) -> Column:
+        return F.col(f"n__{name}")
+
+    def is_integer(self, name: str) -> Column:
+        t = self.type(name)
+        precision = F.regexp_extract(t, r"\ADECIMAL\(([0-9]+),0\)\z", 1)
+        return F.coalesce(t.isin("BIGINT", "BOOLEAN")
+                          | ((precision != "") & (precision.try_cast("int") >= 19)), F.lit(False))
+
+    def is_string(self, name: str) -> Column:
+        return F.coalesce(self.type(name) == "STRING", F.lit(False))
+
+    def is_boolean(self, name: str) -> Column:
+        return F.coalesce(self.type(name) == "BOOLEAN", F.lit(False))

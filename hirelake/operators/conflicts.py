@@ -14,8 +14,8 @@ earlier claimants of those ids have failed, so it must commit) and fails every
 undecided request sharing an id with one accepted in that round. The globally
 earliest undecided request is always accepted, so every round makes progress;
 conflict-free input needs no round at all. Each round is a few joins and
-aggregations over the contested claims only, and its state is checkpointed so
-the lineage stays short.
+aggregations over the contested claims only, written as one small table in
+the work folder so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.joins import bounded_broadcast
 from hirelake.specs import INSERT_FAILED
 
 REASONS = {
@@ -31,67 +32,84 @@ REASONS = {
     "in_table": "an id already exists in the table",
     "taken": "an id was inserted by an earlier request",
 }
+_STATIC_ORDER = ("unstorable", "repeated", "in_table")
 
 
 def _reason_rows(df: DataFrame, code: str) -> DataFrame:
     return df.select("request_id", F.lit(code).alias("reason")).distinct()
 
 
+def ids_in_tables(claimed: DataFrame, existing_ids: DataFrame) -> DataFrame:
+    """Claimed (table_name, id_value) pairs that the tables already hold.
+
+    The claimed ids of a batch are usually far fewer than the ids of the
+    tables, so they are the (size-checked) broadcast side and the table ids
+    are scanned once without a shuffle.
+    """
+    keys = ["table_name", "id_value"]
+    return existing_ids.join(bounded_broadcast(claimed.select(*keys).distinct()), keys, "left_semi")
+
+
 def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: DataFrame,
-                      max_rounds: int = 10_000) -> DataFrame:
-    """Decide every request.
+                      work_dir: str, max_rounds: int = 10_000) -> DataFrame:
+    """Decide every request; intermediate state is written under ``work_dir``.
 
     ``requests``: request_id, table_name for each distinct request with a valid body.
     ``validated``: request_id, table_name, error, id_value, violations per object record.
     ``existing_ids``: table_name, id_value of rows already in the target tables.
     Returns request_id, table_name, accepted, reason (null when accepted).
     """
+    spark = requests.sparkSession
     valid = validated.where(F.col("error").isNull()).select(
         "request_id", "table_name", "id_value", "violations")
 
     unstorable = _reason_rows(valid.where(F.size("violations") > 0), "unstorable")
     repeated = _reason_rows(valid.groupBy("request_id", "table_name", "id_value")
                             .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
-    in_table = _reason_rows(valid.join(existing_ids, ["table_name", "id_value"], "left_semi"), "in_table")
+    taken_before = ids_in_tables(valid, existing_ids)
+    in_table = _reason_rows(valid.join(taken_before, ["table_name", "id_value"], "left_semi"), "in_table")
+    rank = F.array_position(F.array(*[F.lit(r) for r in _STATIC_ORDER]), F.col("reason"))
     static_fail = (unstorable.unionByName(repeated).unionByName(in_table)
-                   .groupBy("request_id")
-                   .agg(F.min(F.when(F.col("reason") == "unstorable", 1)
-                              .when(F.col("reason") == "repeated", 2).otherwise(3)).alias("rank"))
-                   .select("request_id", F.element_at(F.array(*[F.lit(r) for r in
-                                                                ("unstorable", "repeated", "in_table")]),
-                                                      F.col("rank")).alias("reason")))
+                   .groupBy("request_id").agg(F.min(rank).alias("rank"))
+                   .select("request_id", F.element_at(F.array(*[F.lit(r) for r in _STATIC_ORDER]),
+                                                      F.col("rank").cast("int")).alias("reason")))
+    static_fail.write.parquet(f"{work_dir}/static_fail")
+    static_fail = spark.read.parquet(f"{work_dir}/static_fail")
 
     claims = (valid.join(static_fail, "request_id", "left_anti")
               .select("table_name", "id_value", "request_id").distinct())
     contested_ids = (claims.groupBy("table_name", "id_value")
                      .agg(F.count(F.lit(1)).alias("claimants")).where("claimants > 1")
                      .drop("claimants"))
-    contested = claims.join(contested_ids, ["table_name", "id_value"], "left_semi").checkpoint()
+    claims.join(contested_ids, ["table_name", "id_value"], "left_semi").write.parquet(f"{work_dir}/contested")
+    contested = spark.read.parquet(f"{work_dir}/contested")
 
-    undecided = contested.select("request_id").distinct().checkpoint()
-    taken_parts = []
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
+    decided = None
+    for round_no in range(max_rounds):
+        live = contested if decided is None else contested.join(decided, "request_id", "left_anti")
+        if live.isEmpty():
             break
-        live = contested.join(undecided, "request_id", "left_semi")
+        undecided = live.select("request_id").distinct()
         first = live.groupBy("table_name", "id_value").agg(F.min("request_id").alias("first_claimant"))
         not_first = (live.join(first, ["table_name", "id_value"])
-                     .where(F.col("request_id") != F.col("first_claimant"))
-                     .select("request_id").distinct())
+                     .where(F.col("request_id") != F.col("first_claimant")).select("request_id"))
         accepted_now = undecided.join(not_first, "request_id", "left_anti")
         accepted_ids = live.join(accepted_now, "request_id", "left_semi").select("table_name", "id_value")
         failed_now = (live.join(accepted_ids, ["table_name", "id_value"], "left_semi")
-                      .join(accepted_now, "request_id", "left_anti")
-                      .select("request_id").distinct().checkpoint())
-        taken_parts.append(failed_now)
-        undecided = (undecided.join(accepted_now, "request_id", "left_anti")
-                     .join(failed_now, "request_id", "left_anti").checkpoint())
+                      .join(accepted_now, "request_id", "left_anti").select("request_id").distinct())
+        this_round = (accepted_now.select("request_id", F.lit(True).alias("accepted"))
+                      .unionByName(failed_now.select("request_id", F.lit(False).alias("accepted"))))
+        path = f"{work_dir}/round={round_no}"
+        this_round.write.parquet(path)
+        done = spark.read.parquet(path)
+        decided = done if decided is None else decided.unionByName(done)
     else:
         raise RuntimeError(f"conflict resolution did not finish in {max_rounds} rounds")
 
     failed = static_fail
-    for part in taken_parts:
-        failed = failed.unionByName(part.select("request_id", F.lit("taken").alias("reason")))
+    if decided is not None:
+        failed = failed.unionByName(decided.where(~F.col("accepted"))
+                                    .select("request_id", F.lit("taken").alias("reason")))
     return (requests.select("request_id", "table_name")
             .join(failed, "request_id", "left")
             .select("request_id", "table_name", F.col("reason").isNull().alias("accepted"), "reason"))

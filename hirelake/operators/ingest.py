@@ -1,10 +1,12 @@
 """Ingest of insert requests: validate, decide, insert, log rejects, report outcomes.
 
-The plan decodes and validates every record once (a narrow stage), then only
-the key checks and the per-request summaries shuffle. The validated records are
-checkpointed because four outputs read them, and the decisions are checkpointed
-before anything is appended: they depend on the target tables as they were, and
-a lazy plan evaluated after the append would see its own rows as conflicts.
+One narrow pass decodes every distinct request, explodes its elements and
+checks and types each record by its table's rules; that pass is written once
+to the work folder, because the rejects, the outcomes, the decisions and the
+inserted rows all read it. Only the key checks and per-request summaries
+shuffle. The decisions are written before anything is appended: they depend
+on the target tables as they were, and a lazy plan evaluated after the append
+would see its own rows as conflicts.
 """
 
 from __future__ import annotations
@@ -16,20 +18,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.conflicts import failure_message, resolve_conflicts
-from hirelake.operators.validation import validate_elements
-from hirelake.sources.requests import distinct_requests, parse_bodies, request_elements
+from hirelake.operators.validation import check_columns, record_fields
+from hirelake.sources.requests import distinct_requests, parse_bodies
 from hirelake.specs import BATCH_OK, INVALID_REQUEST, SPECS, TableSpec
 
 
+def record_checks(requests: DataFrame, specs: list[TableSpec]) -> DataFrame:
+    """Every element of every distinct request, checked and typed in one pass.
+
+    A request whose body is invalid or empty keeps one row with a null pos,
+    so request-level counts come from the same data.
+    """
+    reqs = parse_bodies(distinct_requests(requests.where(F.col("table_name").isin([s.name for s in specs]))))
+    exploded = reqs.select("request_id", "table_name", "valid_body",
+                           F.when(F.col("valid_body"), F.size("elements")).alias("elements"),
+                           F.posexplode_outer("elements").alias("pos", "element"))
+    is_object = F.coalesce(F.try_variant_get("element", "$", "map<string,variant>").isNotNull(), F.lit(False))
+    f = record_fields(specs)
+    with_fields = exploded.select("*", is_object.alias("is_object"), *f.columns())
+    checks = check_columns(specs, f, typed=True)
+    checked = with_fields.select("request_id", "table_name", "valid_body", "elements",
+                                 F.col("pos").cast("int").alias("pos"), "is_object", *checks)
+    masked = [F.when(F.col("is_object"), F.col(c)).alias(c) for c in checked.columns[6:]]
+    return checked.select(*checked.columns[:6], *masked)
+
+
 @dataclass
 class IngestPlan:
-    requests: DataFrame          # request_id, table_name, valid_body, elements
-    validated: dict[str, DataFrame]  # per table: one row per object record
-    decisions: DataFrame         # request_id, table_name, accepted, reason
+    records: DataFrame      # output of record_checks, materialised
+    decisions: DataFrame    # request_id, table_name, accepted, reason
+
+    @property
+    def requests(self) -> DataFrame:
+        return self.records.select("request_id", "table_name", "valid_body", "elements").distinct()
 
     def all_validated(self) -> DataFrame:
-        parts = [v.drop("row") for v in self.validated.values()]
-        return reduce(DataFrame.unionByName, parts)
+        return self.records.where("is_object")
 
     def rejects(self) -> DataFrame:
         return (self.all_validated().where(F.col("error").isNotNull())
@@ -38,17 +62,19 @@ class IngestPlan:
     def inserted(self, table: str) -> DataFrame:
         spec = SPECS[table]
         accepted = self.decisions.where("accepted").select("request_id")
-        return (self.validated[table].where(F.col("error").isNull())
+        return (self.all_validated().where((F.col("table_name") == table) & F.col("error").isNull())
                 .join(accepted, "request_id", "left_semi")
-                .select(*[F.col(f"row.{c}").alias(c) for c in spec.column_names]))
+                .select(*[F.col(f"v_{c.name}").cast(c.dtype).alias(c.name) for c in spec.columns]))
 
     def outcomes(self) -> DataFrame:
-        counts = self.all_validated().groupBy("request_id").agg(
-            F.count(F.lit(1)).alias("objects"),
-            F.count_if(F.col("error").isNull()).alias("valid"),
+        counts = self.records.groupBy("request_id").agg(
+            F.first("table_name").alias("table_name"),
+            F.first("valid_body").alias("valid_body"),
+            F.first("elements").alias("elements"),
+            F.count_if(F.col("is_object")).alias("objects"),
+            F.count_if(F.col("is_object") & F.col("error").isNull()).alias("valid"),
             F.count_if(F.col("error").isNotNull()).alias("invalid"))
-        joined = (self.requests.join(counts, "request_id", "left")
-                  .join(self.decisions.drop("table_name"), "request_id", "left"))
+        joined = counts.join(self.decisions.drop("table_name"), "request_id", "left")
         valid_body = F.col("valid_body")
         accepted = F.coalesce(F.col("accepted"), F.lit(True))
         zero = F.lit(0).cast("bigint")
@@ -58,50 +84,46 @@ class IngestPlan:
             F.when(~valid_body, F.lit(INVALID_REQUEST))
              .when(~accepted, failure_message(F.col("reason")))
              .otherwise(F.lit(BATCH_OK)).alias("message"),
-            F.when(valid_body & accepted, F.coalesce("valid", zero)).otherwise(zero).alias("inserted"),
-            F.when(valid_body, F.coalesce("invalid", zero)).otherwise(zero).alias("rejected"),
-            F.when(valid_body, F.col("elements") - F.coalesce("objects", zero))
+            F.when(valid_body & accepted, F.col("valid")).otherwise(zero).cast("bigint").alias("inserted"),
+            F.when(valid_body, F.col("invalid")).otherwise(zero).cast("bigint").alias("rejected"),
+            F.when(valid_body, F.col("elements") - F.col("objects"))
              .otherwise(zero).cast("bigint").alias("skipped"))
 
 
 def existing_ids(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.select(F.lit(name).alias("table_name"), F.col("id").cast("decimal(38,0)").alias("id_value"))
              for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
 
 
-def plan_ingest(requests: DataFrame, tables: dict[str, DataFrame],
-                specs: list[TableSpec] | None = None, materialize: bool = True) -> IngestPlan:
-    """Validate and decide ``requests`` against the current rows of ``tables``.
+def plan_ingest(requests: DataFrame, tables: dict[str, DataFrame], work_dir: str,
+                specs: list[TableSpec] | None = None) -> IngestPlan:
+    """Check and decide ``requests`` against the current rows of ``tables``.
 
     ``tables`` maps each target table name to its current rows (its ids are
-    what matters). Only requests for the tables in ``specs`` are considered.
+    what matters); only requests for those tables are considered. The checked
+    records and the decisions are written under ``work_dir``.
     """
+    spark = requests.sparkSession
     specs = specs or [SPECS[t] for t in tables]
-    names = [s.name for s in specs]
-    reqs = parse_bodies(distinct_requests(requests.where(F.col("table_name").isin(names))))
-    if materialize:
-        reqs = reqs.checkpoint()
-    elements = request_elements(reqs)
-    validated = {}
-    for spec in specs:
-        v = validate_elements(elements, spec)
-        validated[spec.name] = v.checkpoint() if materialize else v
-    summary = reqs.select("request_id", "table_name", "valid_body",
-                          F.when(F.col("valid_body"), F.size("elements")).alias("elements"))
-    plan = IngestPlan(summary, validated, None)
-    decisions = resolve_conflicts(summary.where("valid_body"), plan.all_validated(),
-                                  existing_ids({n: tables[n] for n in names}))
-    plan.decisions = decisions.checkpoint() if materialize else decisions
+    record_checks(requests, specs).write.parquet(f"{work_dir}/records")
+    records = spark.read.parquet(f"{work_dir}/records")
+    plan = IngestPlan(records, None)
+    valid_requests = plan.requests.where("valid_body").select("request_id", "table_name")
+    decisions = resolve_conflicts(valid_requests, plan.all_validated(),
+                                  existing_ids({s.name: tables[s.name] for s in specs}),
+                                  f"{work_dir}/conflicts")
+    decisions.write.parquet(f"{work_dir}/decisions")
+    plan.decisions = spark.read.parquet(f"{work_dir}/decisions")
     return plan
 
 
-def run_ingest(warehouse, requests: DataFrame, tables: list[str] | None = None) -> IngestPlan:
+def run_ingest(warehouse, requests: DataFrame, work_dir: str, tables: list[str] | None = None) -> IngestPlan:
     """Apply requests to the warehouse: append accepted records, rejects and outcomes."""
     tables = tables or list(SPECS)
     for t in (*tables, "rejects", "outcomes"):
         warehouse.create(t)
-    plan = plan_ingest(requests, {t: warehouse.read(t) for t in tables})
+    plan = plan_ingest(requests, {t: warehouse.read(t) for t in tables}, work_dir)
     for t in tables:
         warehouse.append(t, plan.inserted(t))
     warehouse.append("rejects", plan.rejects())

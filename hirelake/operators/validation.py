@@ -2,47 +2,50 @@
 
 Fields are checked in declared order, presence first and then value, and the
 first failure is the record's error, all as one CASE expression per record
-evaluated inside whole-stage code generation. The same pass types the values
-of valid records and flags values that their column cannot store.
+evaluated inside whole-stage code generation. Each field's value, JSON type,
+text and number are extracted from the record once (``RecordFields``), and the
+rules read those columns. The same pass types the values of valid records and
+flags values that their column cannot store.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_values import (field, integer_value, is_json_boolean, is_json_integer,
-                                             is_json_string, string_value)
+from hirelake.functions.integers import in_int_range
+from hirelake.functions.json_values import RecordFields
 from hirelake.functions.text import valid_name
 from hirelake.functions.times import INGEST_DATETIME_SHAPE, parse_wallclock
-from hirelake.functions.integers import in_int_range
+from hirelake.operators.joins import bounded_broadcast
 from hirelake.specs import (BAD_DATETIME, BAD_NAME, BAD_TYPE, MISSING_FIELD, SPECS, TEXT_MAX,
                             Column as SpecColumn, TableSpec)
 
 
-def _value_check(col: SpecColumn, value: Column) -> tuple[Column, str]:
+def record_fields(specs: list[TableSpec], record: Column | None = None) -> RecordFields:
+    names = [c.name for s in specs for c in s.columns]
+    return RecordFields(F.col("element") if record is None else record, names)
+
+
+def _value_check(col: SpecColumn, f: RecordFields) -> tuple[Column, str]:
     if col.check == "int":
-        return is_json_integer(value), BAD_TYPE
+        return f.is_integer(col.name), BAD_TYPE
     if col.check == "text":
-        return is_json_string(value), BAD_TYPE
+        return f.is_string(col.name), BAD_TYPE
     if col.check == "name":
-        return is_json_string(value) & valid_name(string_value(value)), BAD_NAME
+        return f.is_string(col.name) & valid_name(f.text(col.name)), BAD_NAME
     if col.check == "datetime":
-        parsed = parse_wallclock(string_value(value), INGEST_DATETIME_SHAPE)
-        return is_json_string(value) & parsed.isNotNull(), BAD_DATETIME
+        parsed = parse_wallclock(f.text(col.name), INGEST_DATETIME_SHAPE)
+        return f.is_string(col.name) & parsed.isNotNull(), BAD_DATETIME
     raise ValueError(col.check)
 
 
-def first_error(spec: TableSpec, record: Column) -> tuple[Column, Column]:
+def first_error(spec: TableSpec, f: RecordFields) -> tuple[Column, Column]:
     """(error, field) of the first failing check, both null for a valid record."""
     error = failed_field = None
     for col in spec.columns:
-        value = field(record, col.name)
-        ok, message = _value_check(col, value)
-        checks = [(value.isNull(), MISSING_FIELD), (~ok, message)]
-        for cond, msg in checks:
+        ok, message = _value_check(col, f)
+        for cond, msg in ((~f.present(col.name), MISSING_FIELD), (~ok, message)):
             if error is None:
                 error, failed_field = F.when(cond, F.lit(msg)), F.when(cond, F.lit(col.name))
             else:
@@ -50,56 +53,81 @@ def first_error(spec: TableSpec, record: Column) -> tuple[Column, Column]:
     return error, failed_field
 
 
-def typed_value(col: SpecColumn, value: Column) -> Column:
-    """The value as its table column stores it (valid records only)."""
+def typed_value(col: SpecColumn, f: RecordFields) -> Column:
+    """The value as its table column stores it (valid records only); integers
+    stay DECIMAL(38,0) until they are known to fit."""
     if col.check == "int":
-        return integer_value(value).try_cast(col.dtype)
+        return f.number(col.name)
     if col.check == "datetime":
-        return parse_wallclock(string_value(value), INGEST_DATETIME_SHAPE)
-    return string_value(value)
+        return parse_wallclock(f.text(col.name), INGEST_DATETIME_SHAPE)
+    return f.text(col.name)
 
 
-def violations(spec: TableSpec, record: Column) -> Column:
+def violations(spec: TableSpec, f: RecordFields) -> Column:
     """ARRAY of the fields whose value the column cannot store: booleans or
     integers outside 32 bits, text over 255 characters (in code points)."""
     flags = []
     for col in spec.columns:
-        value = field(record, col.name)
         if col.check == "int":
-            bad = is_json_boolean(value) | ~F.coalesce(in_int_range(integer_value(value)), F.lit(False))
+            bad = f.is_boolean(col.name) | ~F.coalesce(in_int_range(f.number(col.name)), F.lit(False))
         elif col.check in ("text", "name"):
-            bad = F.coalesce(F.length(string_value(value)) > TEXT_MAX, F.lit(False))
+            bad = F.coalesce(F.length(f.text(col.name)) > TEXT_MAX, F.lit(False))
         else:
             continue
         flags.append(F.when(bad, F.lit(col.name)))
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def validate_elements(elements: DataFrame, spec: TableSpec) -> DataFrame:
-    """Validate the object elements of requests for ``spec``'s table.
+def _by_table(specs: list[TableSpec], build) -> Column:
+    """CASE table_name WHEN <spec> THEN build(spec) ... END."""
+    expr = None
+    for s in specs:
+        cond = F.col("table_name") == s.name
+        expr = F.when(cond, build(s)) if expr is None else expr.when(cond, build(s))
+    return expr
+
+
+def check_columns(specs: list[TableSpec], f: RecordFields, typed: bool = False) -> list[Column]:
+    """error, field, record, id_value, violations (and typed ``v_<name>`` values)."""
+    cols = [
+        _by_table(specs, lambda s: first_error(s, f)[0]).alias("error"),
+        _by_table(specs, lambda s: first_error(s, f)[1]).alias("field"),
+        F.to_json(f.record).alias("record"),
+        _by_table(specs, lambda s: f.number(s.key)).alias("id_value"),
+        _by_table(specs, lambda s: violations(s, f)).alias("violations"),
+    ]
+    if typed:
+        names = list(dict.fromkeys(c.name for s in specs for c in s.columns))
+        for n in names:
+            owners = [s for s in specs if n in s.column_names]
+            cols.append(_by_table(owners, lambda s, n=n: typed_value(
+                next(c for c in s.columns if c.name == n), f)).alias(f"v_{n}"))
+    return cols
+
+
+def validate_any(elements: DataFrame, specs: list[TableSpec] | None = None) -> DataFrame:
+    """Validate the object elements of all tables' requests in one pass, each
+    record by the rules of its request's table.
 
     Returns request_id, table_name, pos, error, field, record (JSON text),
-    id_value (DECIMAL(38,0)), violations, and the typed columns of the table.
+    id_value (DECIMAL(38,0)) and violations.
     """
-    objects = elements.where((F.col("table_name") == spec.name) & F.col("is_object"))
-    rec = F.col("element")
-    error, failed_field = first_error(spec, rec)
-    typed = [typed_value(c, field(rec, c.name)).alias(c.name) for c in spec.columns]
+    specs = specs or list(SPECS.values())
+    f = record_fields(specs)
+    objects = (elements.where(F.col("is_object") & F.col("table_name").isin([s.name for s in specs]))
+               .select("*", *f.columns()))
     extra = [c for c in ("received_at",) if c in elements.columns]
-    return objects.select(
-        "request_id", "table_name", "pos", *extra,
-        error.alias("error"), failed_field.alias("field"),
-        F.to_json(rec).alias("record"),
-        integer_value(field(rec, spec.key)).alias("id_value"),
-        violations(spec, rec).alias("violations"),
-        F.struct(*typed).alias("row"))
+    return objects.select("request_id", "table_name", "pos", *extra, *check_columns(specs, f))
+
+
+def validate_elements(elements: DataFrame, spec: TableSpec) -> DataFrame:
+    """Validate the object elements of requests for one table."""
+    return validate_any(elements, [spec])
 
 
 def validate_all(elements: DataFrame, specs: list[TableSpec] | None = None) -> DataFrame:
     """Validation of every table's requests, each by its own table's rules."""
-    specs = specs or list(SPECS.values())
-    parts = [validate_elements(elements, s).drop("row") for s in specs]
-    return reduce(DataFrame.unionByName, parts)
+    return validate_any(elements, specs)
 
 
 def column_violations(validated: DataFrame) -> DataFrame:
@@ -109,37 +137,17 @@ def column_violations(validated: DataFrame) -> DataFrame:
 
 
 def key_conflicts(validated: DataFrame, table: DataFrame) -> DataFrame:
-    """Valid records whose id repeats inside the request, or already is an id of ``table``."""
+    """Valid records whose id repeats inside the request, or already is an id of ``table``.
+
+    The table's ids are filtered by the (size-checked) broadcast set of claimed
+    ids, so the table is scanned once without a shuffle.
+    """
     valid = validated.where(F.col("error").isNull()).select("request_id", "id_value")
     repeated = (valid.groupBy("request_id", "id_value").agg(F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("request_id", "id_value", F.lit("repeated_in_request").alias("reason")))
-    ids = table.select(F.col("id").cast("decimal(38,0)").alias("id_value")).distinct()
-    in_table = (valid.distinct().join(ids, "id_value", "left_semi")
+    ids = table.select(F.col("id").cast("decimal(38,0)").alias("id_value"))
+    hits = ids.join(bounded_broadcast(valid.select("id_value").distinct()), "id_value", "left_semi").distinct()
+    in_table = (valid.distinct().join(hits, "id_value", "left_semi")
                 .select("request_id", "id_value", F.lit("in_table").alias("reason")))
     return (repeated.unionByName(in_table)
             .select("request_id", F.col("id_value").try_cast("bigint").alias("id"), "reason"))
-
-
-def validate_any(elements: DataFrame, specs: list[TableSpec] | None = None) -> DataFrame:
-    """Validation of all tables' requests in one pass: each record is checked by
-    the rules of its request's table (one CASE over table_name)."""
-    specs = specs or list(SPECS.values())
-    rec = F.col("element")
-    table = F.col("table_name")
-    error = failed_field = id_value = bad_fields = None
-    for spec in specs:
-        e, f = first_error(spec, rec)
-        i = integer_value(field(rec, spec.key))
-        v = violations(spec, rec)
-        is_table = table == spec.name
-        if error is None:
-            error, failed_field, id_value, bad_fields = (F.when(is_table, e), F.when(is_table, f),
-                                                         F.when(is_table, i), F.when(is_table, v))
-        else:
-            error, failed_field = error.when(is_table, e), failed_field.when(is_table, f)
-            id_value, bad_fields = id_value.when(is_table, i), bad_fields.when(is_table, v)
-    extra = [c for c in ("received_at",) if c in elements.columns]
-    return (elements.where(F.col("is_object") & table.isin([s.name for s in specs]))
-            .select("request_id", "table_name", "pos", *extra,
-                    error.alias("error"), failed_field.alias("field"), F.to_json(rec).alias("record"),
-                    id_value.alias("id_value"), bad_fields.alias("violations")))

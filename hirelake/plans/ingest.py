@@ -74,13 +74,15 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 @job
 def resolve_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request with a valid body commits under one-at-a-time processing."""
-    plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir))
+    plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir),
+                       new_run_dir(spark, "ingest-plan"))
     return plan.decisions.select("request_id", "table_name", "accepted")
 
 
 @job
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir))
+    plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir),
+                       new_run_dir(spark, "ingest-plan"))
     return plan.outcomes()
 
 
@@ -108,7 +110,7 @@ def _ingest_one(spark: SparkSession, data_dir: str, table: str,
     if not wh.exists(table):
         wh.create(table)
         wh.append(table, getattr(HiringData(spark, data_dir), table))
-    run_ingest(wh, HiringData(spark, data_dir).insert_requests, [table])
+    run_ingest(wh, HiringData(spark, data_dir).insert_requests, f"{wh.root}/_work", [table])
     return wh.read(table)
 
 

@@ -35,7 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "hirelake",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = {**REQUIRED_CONF, **PERFORMANCE_CONF,
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
-            "spark.ui.enabled": "false"}
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false"}
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -17,8 +17,16 @@ _JSON_SCALAR = r"\A(-?[0-9][0-9.eE+-]*|true|false|null)\z"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; redelivered copies are identical rows."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id; redelivered copies are identical rows.
+
+    The requests are hash-partitioned by request_id into the session's
+    shuffle partition count and the de-duplication reuses that partitioning,
+    so it is one shuffle. The explicit count also keeps adaptive execution
+    from merging the partitions: bodies are few bytes for the per-record
+    decoding and checking that follows, which needs many tasks.
+    """
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(n, "request_id").dropDuplicates(["request_id"])
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ the sinks exactly-once in effect:
   anything is appended (each attempt in its own folder, marked committed when
   complete). A replay reuses them, since recomputing would read tables that
   already hold part of the batch.
-* Appends skip rows whose key the target already holds.
+* On a replay, appends skip rows whose key the target already holds. A first
+  attempt appends directly, so the target is not scanned on every batch.
 """
 
 from __future__ import annotations
@@ -53,33 +54,38 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def saved_batch(spark: SparkSession, root: str, batch_id: int,
-                compute: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+                compute: Callable[[str], dict[str, DataFrame]]) -> tuple[dict[str, DataFrame], bool]:
     """The named DataFrames of batch ``batch_id``, computed and saved on first use.
 
-    Returns them read back from storage, so every later step sees exactly
-    what was saved.
+    ``compute`` gets a fresh work folder for the attempt. Returns the frames
+    read back from storage (so every later step sees exactly what was saved)
+    and whether they came from an earlier attempt, i.e. the batch is replayed.
     """
     batch_dir = f"{root.rstrip('/')}/batch={batch_id}"
     marker = f"{batch_dir}/{COMMITTED}"
-    if _exists(spark, marker):
+    replayed = _exists(spark, marker)
+    if replayed:
         attempt = _read_text(spark, marker)
         names = _read_text(spark, f"{attempt}/_NAMES").split(",")
     else:
         attempt = f"{batch_dir}/attempt={uuid.uuid4().hex}"
-        frames = compute()
+        frames = compute(f"{attempt}/_work")
         for name, df in frames.items():
             df.write.parquet(f"{attempt}/{name}")
         names = list(frames)
         _write_text(spark, f"{attempt}/_NAMES", ",".join(names))
         _write_text(spark, marker, attempt)
-    return {name: spark.read.parquet(f"{attempt}/{name}") for name in names}
+    return {name: spark.read.parquet(f"{attempt}/{name}") for name in names}, replayed
 
 
-def append_missing(warehouse, table: str, rows: DataFrame, keys: list[str]) -> None:
-    """Append the rows whose key the table does not hold yet."""
+def append_saved(warehouse, table: str, rows: DataFrame, keys: list[str], replayed: bool) -> None:
+    """Append a batch's saved rows; on a replay, only those whose key the table
+    does not hold yet (an earlier attempt may have appended some of them)."""
     warehouse.create(table)
-    present = warehouse.read(table).select(*keys)
-    warehouse.append(table, rows.join(present, keys, "left_anti"))
+    if replayed:
+        present = warehouse.read(table).select(*keys)
+        rows = rows.join(present, keys, "left_anti")
+    warehouse.append(table, rows)
 
 
 def latest_batch_dir(spark: SparkSession, root: str) -> str | None:

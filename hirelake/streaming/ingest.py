@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.ingest import plan_ingest
 from hirelake.specs import SPECS
-from hirelake.streaming.batches import append_missing, saved_batch
+from hirelake.streaming.batches import append_saved, saved_batch
 
 
 def ingest_batch(warehouse, state_dir: str, tables: list[str] | None = None,
@@ -25,22 +25,22 @@ def ingest_batch(warehouse, state_dir: str, tables: list[str] | None = None,
     tables = tables or list(SPECS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def compute():
+        def compute(work_dir: str):
             done = warehouse.read("outcomes").select("request_id")
             fresh = batch.join(done, "request_id", "left_anti")
-            plan = plan_ingest(fresh, {t: warehouse.read(t) for t in tables})
+            plan = plan_ingest(fresh, {t: warehouse.read(t) for t in tables}, work_dir)
             frames = {t: plan.inserted(t) for t in tables}
             frames["rejects"] = plan.rejects()
             frames["outcomes"] = plan.outcomes()
             return frames
 
-        saved = saved_batch(batch.sparkSession, state_dir, batch_id, compute)
+        saved, replayed = saved_batch(batch.sparkSession, state_dir, batch_id, compute)
         for t in tables:
-            append_missing(warehouse, t, saved[t], [SPECS[t].key])
-        append_missing(warehouse, "rejects", saved["rejects"], ["request_id", "pos"])
+            append_saved(warehouse, t, saved[t], [SPECS[t].key], replayed)
+        append_saved(warehouse, "rejects", saved["rejects"], ["request_id", "pos"], replayed)
         if after_append is not None:
             after_append(batch_id)
-        append_missing(warehouse, "outcomes", saved["outcomes"], ["request_id"])
+        append_saved(warehouse, "outcomes", saved["outcomes"], ["request_id"], replayed)
 
     return process
 

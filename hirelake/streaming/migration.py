@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelake.operators import migration as M
 from hirelake.sources.history import number_lines, with_file_metadata
 from hirelake.specs import SPECS
-from hirelake.streaming.batches import append_missing, saved_batch
+from hirelake.streaming.batches import append_saved, saved_batch
 
 
 def landed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -38,7 +38,7 @@ def migration_batch(warehouse, root: str, table: str, state_dir: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
 
-        def compute():
+        def compute(work_dir: str):
             lines = number_lines(batch, root).checkpoint()
             loaded = warehouse.read(table).select(F.col(spec.key).cast("decimal(38,0)").alias("id_value"))
             classified = M.classify_lines(lines, spec, loaded).checkpoint()
@@ -46,12 +46,12 @@ def migration_batch(warehouse, root: str, table: str, state_dir: str,
                     "quarantine": M.quarantined(classified),
                     "files": M.file_inventory(classified)}
 
-        saved = saved_batch(spark, state_dir, batch_id, compute)
-        append_missing(warehouse, table, saved["kept"], [spec.key])
-        append_missing(warehouse, "quarantine", saved["quarantine"], ["file_path", "line_no"])
+        saved, replayed = saved_batch(spark, state_dir, batch_id, compute)
+        append_saved(warehouse, table, saved["kept"], [spec.key], replayed)
+        append_saved(warehouse, "quarantine", saved["quarantine"], ["file_path", "line_no"], replayed)
         if after_append is not None:
             after_append(batch_id)
-        append_missing(warehouse, "loaded_files", saved["files"], ["file_path"])
+        append_saved(warehouse, "loaded_files", saved["files"], ["file_path"], replayed)
 
     return process
 

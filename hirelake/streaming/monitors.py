@@ -38,7 +38,7 @@ def start_complete_sink(result: DataFrame, results_dir: str, checkpoint: str,
     from hirelake.streaming.batches import saved_batch
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        saved_batch(batch.sparkSession, results_dir, batch_id, lambda: {"result": batch})
+        saved_batch(batch.sparkSession, results_dir, batch_id, lambda work_dir: {"result": batch})
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
