@@ -25,3 +25,17 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
 def dimension(df: DataFrame, key: str, name_col: str, prefix: str) -> DataFrame:
     """A dimension renamed for joining: ``<prefix>_key`` and its name column."""
     return df.select(F.col(key).alias(f"{prefix}_key"), F.col(name_col))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the session's cores.
+
+    CPU-heavy per-row work (parsing, validation) runs one task per input
+    split; a small input stored as one row group would run in a single task.
+    Large inputs already have many splits and are returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

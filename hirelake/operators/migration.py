@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.integers import in_int_range, integer_text_value
 from hirelake.functions.times import HISTORY_DATETIME_SHAPE, parse_wallclock
+from hirelake.operators.joins import spread
 from hirelake.specs import TEXT_MAX, TableSpec
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -66,25 +67,27 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
                         key_value.alias("id_value"), reason.alias("reason"), *typed)
 
 
-def classify_lines(lines: DataFrame, spec: TableSpec, loaded_ids: DataFrame | None = None) -> DataFrame:
-    """Every non-empty line with ``reason`` null (kept) or its quarantine reason.
-
-    ``loaded_ids`` (column ``id_value``) are ids already in the target table;
-    a line carrying one is a duplicate.
-    """
-    parsed = parse_lines(lines, spec)
+def rank_duplicates(parsed: DataFrame, loaded_ids: DataFrame | None = None) -> DataFrame:
+    """Add the duplicate rule to parsed lines: among lines passing the key and
+    width rules, the first in (landed_at, file_path, line_no) order keeps an
+    id; later ones, and lines whose id ``loaded_ids`` (column ``id_value``)
+    already holds, are duplicates. One left join, no union, so the parsed
+    input is read once per side."""
     order = F.struct("landed_at", "file_path", "line_no")
-    candidates = parsed.where(F.col("reason").isNull())
-    first = candidates.groupBy("id_value").agg(F.min(order).alias("first_line"))
-    ranked = (candidates.join(first, "id_value")
-              .withColumn("reason", F.when(order != F.col("first_line"), F.lit(DUPLICATE_KEY)))
-              .drop("first_line"))
+    first = (parsed.where(F.col("reason").isNull())
+             .groupBy("id_value").agg(F.min(order).alias("first_line")))
+    ranked = parsed.join(first, "id_value", "left")
+    duplicate = F.when(F.col("first_line").isNotNull() & (order != F.col("first_line")), F.lit(DUPLICATE_KEY))
     if loaded_ids is not None:
         seen = loaded_ids.select("id_value").distinct().withColumn("seen", F.lit(True))
-        ranked = (ranked.join(seen, "id_value", "left")
-                  .withColumn("reason", F.when(F.col("seen"), F.lit(DUPLICATE_KEY)).otherwise(F.col("reason")))
-                  .drop("seen"))
-    return parsed.where(F.col("reason").isNotNull()).unionByName(ranked)
+        ranked = ranked.join(seen, "id_value", "left")
+        duplicate = F.when(F.col("seen"), F.lit(DUPLICATE_KEY)).otherwise(duplicate)
+    return ranked.withColumn("reason", F.coalesce(F.col("reason"), duplicate)).drop("first_line", "seen")
+
+
+def classify_lines(lines: DataFrame, spec: TableSpec, loaded_ids: DataFrame | None = None) -> DataFrame:
+    """Every non-empty line with ``reason`` null (kept) or its quarantine reason."""
+    return rank_duplicates(parse_lines(spread(lines), spec), loaded_ids)
 
 
 def kept_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
@@ -101,7 +104,7 @@ def field_failures(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     An id beyond 32 bits still converts to a number, so it is not a failure.
     """
-    split = split_fields(lines, spec)
+    split = split_fields(spread(lines), spec)
     aggs = []
     for c in spec.columns:
         if c.check not in ("int", "datetime"):
@@ -129,17 +132,25 @@ def run_migration(warehouse, lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Load the lines of files not loaded before into ``spec``'s table.
 
     Creates the target, quarantine and file log tables if absent. The
-    classification is checkpointed before the appends, since it reads the ids
-    the target holds before them. Returns the per-file inventory of this run.
+    classification is written to the warehouse's work folder before the
+    appends, since it reads the ids the target holds before them. Returns the
+    per-file inventory of this run.
     """
+    import uuid
+
+    spark = lines.sparkSession
+    work = f"{warehouse.root}/_work/migrate-{spec.name}-{uuid.uuid4().hex[:12]}"
     for t in (spec.name, "quarantine", "loaded_files"):
         warehouse.create(t)
     done = warehouse.read("loaded_files").where(F.col("table_name") == spec.name).select("file_path")
     new_lines = lines.where(F.col("table_name") == spec.name).join(done, "file_path", "left_anti")
     loaded_ids = warehouse.read(spec.name).select(F.col(spec.key).cast("decimal(38,0)").alias("id_value"))
-    classified = classify_lines(new_lines, spec, loaded_ids).checkpoint()
+    parse_lines(spread(new_lines), spec).drop("raw").write.parquet(f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    rank_duplicates(parsed, loaded_ids).write.parquet(f"{work}/classified")
+    classified = spark.read.parquet(f"{work}/classified")
     warehouse.append(spec.name, kept_rows(classified, spec))
     warehouse.append("quarantine", quarantined(classified))
-    inventory = file_inventory(classified).checkpoint()
+    inventory = file_inventory(classified)
     warehouse.append("loaded_files", inventory)
     return inventory

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,13 +111,15 @@ class SnapshotRefused(Exception):
 def restore(warehouse, spec: TableSpec, snapshot: DataFrame | None) -> DataFrame:
     """Replace the rows of ``spec``'s table with a checked snapshot.
 
-    The snapshot is typed and checkpointed, every row is checked, and only a
+    The snapshot is typed and written to the work folder, every row is checked, and only a
     clean snapshot replaces the table. A missing snapshot (None) or an
     invalid one raises :class:`SnapshotRefused` and leaves the table as it was.
     """
     if snapshot is None:
         raise SnapshotRefused(f"no snapshot for {spec.name}")
-    conformed = conform(snapshot, spec).checkpoint()
+    work = f"{warehouse.root}/_work/restore-{spec.name}-{uuid.uuid4().hex[:12]}"
+    conform(snapshot, spec).write.parquet(work)
+    conformed = snapshot.sparkSession.read.parquet(work)
     problems = snapshot_problems(conformed, spec)
     if problems["bad_rows"] or problems["repeated_ids"]:
         raise SnapshotRefused(f"snapshot for {spec.name} is not restorable: {problems}")

@@ -39,9 +39,12 @@ def migration_batch(warehouse, root: str, table: str, state_dir: str,
         spark = batch.sparkSession
 
         def compute(work_dir: str):
-            lines = number_lines(batch, root).checkpoint()
+            # number lines on the scan's own partitions, then keep them fixed
+            number_lines(batch, root).write.parquet(f"{work_dir}/lines")
+            lines = spark.read.parquet(f"{work_dir}/lines")
             loaded = warehouse.read(table).select(F.col(spec.key).cast("decimal(38,0)").alias("id_value"))
-            classified = M.classify_lines(lines, spec, loaded).checkpoint()
+            M.classify_lines(lines, spec, loaded).drop("raw").write.parquet(f"{work_dir}/classified")
+            classified = spark.read.parquet(f"{work_dir}/classified")
             return {"kept": M.kept_rows(classified, spec),
                     "quarantine": M.quarantined(classified),
                     "files": M.file_inventory(classified)}
