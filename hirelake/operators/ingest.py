@@ -118,6 +118,11 @@ def plan_ingest(requests: DataFrame, tables: dict[str, DataFrame], work_dir: str
     return plan
 
 
+def load_plan(spark, work_dir: str) -> IngestPlan:
+    """The plan whose records and decisions were written under ``work_dir``."""
+    return IngestPlan(spark.read.parquet(f"{work_dir}/records"), spark.read.parquet(f"{work_dir}/decisions"))
+
+
 def run_ingest(warehouse, requests: DataFrame, work_dir: str, tables: list[str] | None = None) -> IngestPlan:
     """Apply requests to the warehouse: append accepted records, rejects and outcomes."""
     tables = tables or list(SPECS)

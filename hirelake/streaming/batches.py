@@ -53,6 +53,24 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def committed_work(spark: SparkSession, root: str, batch_id: int,
+                   compute: Callable[[str], None]) -> tuple[str, bool]:
+    """Run ``compute(work_dir)`` once for batch ``batch_id`` and commit its folder.
+
+    Returns the committed work folder and whether it came from an earlier
+    attempt (the batch is replayed). Whatever ``compute`` wrote there is what
+    every attempt of the batch reads afterwards.
+    """
+    batch_dir = f"{root.rstrip('/')}/batch={batch_id}"
+    marker = f"{batch_dir}/{COMMITTED}"
+    if _exists(spark, marker):
+        return _read_text(spark, marker), True
+    attempt = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+    compute(attempt)
+    _write_text(spark, marker, attempt)
+    return attempt, False
+
+
 def saved_batch(spark: SparkSession, root: str, batch_id: int,
                 compute: Callable[[str], dict[str, DataFrame]]) -> tuple[dict[str, DataFrame], bool]:
     """The named DataFrames of batch ``batch_id``, computed and saved on first use.

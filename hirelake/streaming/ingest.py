@@ -1,9 +1,10 @@
 """Continuous ingest of insert requests, routed to each request's table.
 
 Every micro-batch drops requests that already have an outcome (a redelivery
-is processed once), decides the rest against the tables as they stand, saves
-the decided rows, rejects and outcomes under the batch id, and then appends
-them, each skipping keys already present. Outcomes are appended last, so a
+is processed once), decides the rest against the tables as they stand, and
+commits the checked records and decisions under the batch id; the rows,
+rejects and outcomes to append are derived from that committed folder, and a
+replay appends only keys not yet present. Outcomes are appended last, so a
 batch that stops after appending rows is replayed from its saved decisions
 on restart without duplicating anything.
 """
@@ -15,9 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.operators.ingest import plan_ingest
+from hirelake.operators.ingest import load_plan, plan_ingest
 from hirelake.specs import SPECS
-from hirelake.streaming.batches import append_saved, saved_batch
+from hirelake.streaming.batches import append_saved, committed_work
 
 
 def ingest_batch(warehouse, state_dir: str, tables: list[str] | None = None,
@@ -25,22 +26,21 @@ def ingest_batch(warehouse, state_dir: str, tables: list[str] | None = None,
     tables = tables or list(SPECS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def compute(work_dir: str):
+        spark = batch.sparkSession
+
+        def decide(work_dir: str) -> None:
             done = warehouse.read("outcomes").select("request_id")
             fresh = batch.join(done, "request_id", "left_anti")
-            plan = plan_ingest(fresh, {t: warehouse.read(t) for t in tables}, work_dir)
-            frames = {t: plan.inserted(t) for t in tables}
-            frames["rejects"] = plan.rejects()
-            frames["outcomes"] = plan.outcomes()
-            return frames
+            plan_ingest(fresh, {t: warehouse.read(t) for t in tables}, work_dir)
 
-        saved, replayed = saved_batch(batch.sparkSession, state_dir, batch_id, compute)
+        work_dir, replayed = committed_work(spark, state_dir, batch_id, decide)
+        plan = load_plan(spark, work_dir)
         for t in tables:
-            append_saved(warehouse, t, saved[t], [SPECS[t].key], replayed)
-        append_saved(warehouse, "rejects", saved["rejects"], ["request_id", "pos"], replayed)
+            append_saved(warehouse, t, plan.inserted(t), [SPECS[t].key], replayed)
+        append_saved(warehouse, "rejects", plan.rejects(), ["request_id", "pos"], replayed)
         if after_append is not None:
             after_append(batch_id)
-        append_saved(warehouse, "outcomes", saved["outcomes"], ["request_id"], replayed)
+        append_saved(warehouse, "outcomes", plan.outcomes(), ["request_id"], replayed)
 
     return process
 

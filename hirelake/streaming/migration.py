@@ -23,7 +23,7 @@ from hirelake.specs import SPECS
 from hirelake.streaming.batches import append_saved, saved_batch
 
 
-def landed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int = 100) -> DataFrame:
     text = (spark.readStream.format("text")
             .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -60,7 +60,7 @@ def migration_batch(warehouse, root: str, table: str, state_dir: str,
 
 
 def run_incremental_migration(spark: SparkSession, root: str, table: str, warehouse, state_dir: str,
-                              checkpoint: str, max_files_per_trigger: int = 1,
+                              checkpoint: str, max_files_per_trigger: int = 100,
                               after_append: Callable[[int], None] | None = None) -> StreamingQuery:
     """Load every file landed under ``root/landing/<table>`` not loaded before, then stop."""
     for t in (table, "quarantine", "loaded_files"):
