@@ -79,3 +79,41 @@ def test_dimensions_after_ingest(spark, data_dir, model, table):
     want = given | {(r["id"], r[FIELDS[table][1][0]]) for r in inserted[table]}
     got = {tuple(r) for r in getattr(ingest, f"ingest_{table[:-1]}_requests")(spark, data_dir).collect()}
     assert got == want
+
+
+def test_key_conflicts(spark, data_dir, model, request_tables):
+    records, _, _ = model
+    table_ids = {r["id"] for r in HiringData(spark, data_dir).employees.select("id").collect()}
+    valid = {}
+    for (rid, _pos), (_f, err, rec) in records.items():
+        if err is None and request_tables[rid] == "employees":
+            valid.setdefault(rid, []).append(int(rec["id"]))
+    want = set()
+    for rid, ids in valid.items():
+        want |= {(rid, i, "repeated_in_request") for i in ids if ids.count(i) > 1}
+        want |= {(rid, i, "in_table") for i in ids if i in table_ids}
+    got = {tuple(r) for r in ingest.employee_key_conflicts(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_request_sizes_and_hourly_volume(spark, data_dir):
+    from serial_model import decode
+    reqs = HiringData(spark, data_dir).insert_requests.collect()
+    sizes = {}
+    for r in reqs:
+        elements = decode(r["body"])
+        sizes[r["request_id"]] = None if elements is None else len(elements)
+    got = {r["request_id"]: (r["valid_body"], r["elements"], r["out_of_bounds"])
+           for r in ingest.request_size_profile(spark, data_dir).collect()}
+    assert got == {k: (v is not None, v, None if v is None else (v == 0 or v > 1000)) for k, v in sizes.items()}
+    hours = {}
+    for r in reqs:
+        h = r["received_at"].replace(minute=0, second=0, microsecond=0)
+        d = hours.setdefault(h, {"rows": 0, "ids": set()})
+        d["rows"] += 1
+        d["ids"].add(r["request_id"])
+    want = {h: (d["rows"], len(d["ids"]), sum(sizes[i] or 0 for i in d["ids"]),
+                sum(1 for i in d["ids"] if sizes[i] is None)) for h, d in hours.items()}
+    got = {r["hour"]: (r["deliveries"], r["requests"], r["elements"], r["invalid_bodies"])
+           for r in ingest.request_volume_by_hour(spark, data_dir).collect()}
+    assert got == want
