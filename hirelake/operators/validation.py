@@ -17,7 +17,6 @@ from hirelake.functions.integers import in_int_range
 from hirelake.functions.json_values import RecordFields
 from hirelake.functions.text import valid_name
 from hirelake.functions.times import INGEST_DATETIME_SHAPE, parse_wallclock
-from hirelake.operators.joins import bounded_broadcast
 from hirelake.specs import (BAD_DATETIME, BAD_NAME, BAD_TYPE, MISSING_FIELD, SPECS, TEXT_MAX,
                             Column as SpecColumn, TableSpec)
 
@@ -139,14 +138,16 @@ def column_violations(validated: DataFrame) -> DataFrame:
 def key_conflicts(validated: DataFrame, table: DataFrame) -> DataFrame:
     """Valid records whose id repeats inside the request, or already is an id of ``table``.
 
-    The table's ids are filtered by the (size-checked) broadcast set of claimed
-    ids, so the table is scanned once without a shuffle.
+    ``validated`` should be materialised (it is read three times). The table's
+    ids are semi-joined with the claimed ids; adaptive execution broadcasts
+    the claimed side when its measured size is small, so the table is then
+    scanned without a shuffle.
     """
     valid = validated.where(F.col("error").isNull()).select("request_id", "id_value")
     repeated = (valid.groupBy("request_id", "id_value").agg(F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("request_id", "id_value", F.lit("repeated_in_request").alias("reason")))
     ids = table.select(F.col("id").cast("decimal(38,0)").alias("id_value"))
-    hits = ids.join(bounded_broadcast(valid.select("id_value").distinct()), "id_value", "left_semi").distinct()
+    hits = ids.join(valid.select("id_value").distinct(), "id_value", "left_semi").distinct()
     in_table = (valid.distinct().join(hits, "id_value", "left_semi")
                 .select("request_id", "id_value", F.lit("in_table").alias("reason")))
     return (repeated.unionByName(in_table)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans.jobs import job
 from hirelake.operators import reports as R
-from hirelake.operators.ingest import plan_ingest, run_ingest
+from hirelake.operators.ingest import plan_ingest, record_checks, run_ingest
 from hirelake.operators.validation import column_violations as _violations
 from hirelake.operators.validation import key_conflicts, validate_all, validate_elements
 from hirelake.session import new_run_dir
@@ -57,7 +57,9 @@ def validate_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def employee_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid employee records whose id repeats in its request or exists in employees."""
-    validated = validate_elements(_elements(spark, data_dir), EMPLOYEES)
+    work = new_run_dir(spark, "key-conflicts")
+    record_checks(HiringData(spark, data_dir).insert_requests, [EMPLOYEES]).write.parquet(work)
+    validated = spark.read.parquet(work).where("is_object")
     return key_conflicts(validated, HiringData(spark, data_dir).employees)
 
 
