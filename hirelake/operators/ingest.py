@@ -90,6 +90,23 @@ class IngestPlan:
              .otherwise(zero).cast("bigint").alias("skipped"))
 
 
+    def responses(self) -> DataFrame:
+        """Per request, the status and JSON body a caller receives: the message
+        and, for a processed request, its rejected records in input order (a
+        failed request reports only its message). A request's rejects are
+        bounded by its own size."""
+        failed = (self.rejects().groupBy("request_id")
+                  .agg(F.sort_array(F.collect_list(F.struct("pos", "error", "record"))).alias("failed")))
+        out = self.outcomes().join(failed, "request_id", "left")
+        listed = F.transform(F.coalesce(F.col("failed"), F.array().cast("array<struct<pos:int,error:string,record:string>>")),
+                             lambda x: F.struct(x["pos"].alias("pos"), x["error"].alias("error"),
+                                                F.parse_json(x["record"]).alias("record")))
+        body = F.when(F.col("status") == 200,
+                      F.to_json(F.struct(F.col("message"), listed.alias("failed_transactions"))))
+        return out.select("request_id", "table_name", "status",
+                          F.coalesce(body, F.to_json(F.struct("message"))).alias("body"))
+
+
 def existing_ids(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.select(F.lit(name).alias("table_name"), F.col("id").cast("decimal(38,0)").alias("id_value"))
              for name, df in tables.items()]
