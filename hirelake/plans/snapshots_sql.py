@@ -92,3 +92,24 @@ FROM e JOIN departments d ON e.department_id = d.id JOIN jobs j ON e.job_id = j.
 WHERE year(e.datetime) = 2021
 GROUP BY d.department, j.job
 """
+
+# A backup read back holds exactly the table's rows.
+BACKUP_EMPLOYEES_SQL = "SELECT id, name, datetime, department_id, job_id FROM employees"
+BACKUP_DEPARTMENTS_SQL = "SELECT id, department FROM departments"
+BACKUP_JOBS_SQL = "SELECT id, job FROM jobs"
+
+# Restoring the default snapshot: its typed rows when it exists and every row
+# can be stored under a unique key, otherwise the table unchanged.
+RESTORE_EMPLOYEES_SQL = f"""
+WITH s AS (SELECT * FROM employee_backups WHERE snapshot_name = 'employees_backup_2023-12-31T23-00-04'),
+verdict AS (
+  SELECT (SELECT count(*) FROM s) = 0
+      OR EXISTS (SELECT 1 FROM s WHERE id IS NULL OR id NOT BETWEEN -2147483648 AND 2147483647
+                                    OR length(name) > 255)
+      OR EXISTS (SELECT id FROM s GROUP BY id HAVING count(*) > 1) AS refused
+)
+SELECT id, name, {SNAPSHOT_TIME} AS datetime, department_id, job_id FROM s
+WHERE NOT (SELECT refused FROM verdict)
+UNION ALL
+SELECT id, name, datetime, department_id, job_id FROM employees WHERE (SELECT refused FROM verdict)
+"""

@@ -15,6 +15,10 @@ CASES = {
     "column_null_profile": (profiles.column_null_profile, profiles_sql.COLUMN_NULL_PROFILE_SQL),
     "duplicate_job_titles": (profiles.duplicate_job_titles, profiles_sql.DUPLICATE_JOB_TITLES_SQL),
     "redelivered_requests": (ingest.redelivered_requests, profiles_sql.REDELIVERED_REQUESTS_SQL),
+    "backup_employees": (snapshots.backup_employees, snapshots_sql.BACKUP_EMPLOYEES_SQL),
+    "backup_departments": (snapshots.backup_departments, snapshots_sql.BACKUP_DEPARTMENTS_SQL),
+    "backup_jobs": (snapshots.backup_jobs, snapshots_sql.BACKUP_JOBS_SQL),
+    "restore_employees": (snapshots.restore_employees, snapshots_sql.RESTORE_EMPLOYEES_SQL),
 }
 
 
