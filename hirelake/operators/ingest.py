@@ -141,13 +141,24 @@ def load_plan(spark, work_dir: str) -> IngestPlan:
 
 
 def run_ingest(warehouse, requests: DataFrame, work_dir: str, tables: list[str] | None = None) -> IngestPlan:
-    """Apply requests to the warehouse: append accepted records, rejects and outcomes."""
+    """Apply requests to the warehouse: append accepted records, rejects and outcomes.
+
+    The checked records and decisions are committed under ``work_dir`` before
+    anything is appended. Running again with the same ``work_dir`` after a
+    failure resumes: the committed decisions are reused and only rows whose
+    keys are still missing are appended.
+    """
+    from hirelake.streaming.batches import append_saved, committed_work
+
     tables = tables or list(SPECS)
     for t in (*tables, "rejects", "outcomes"):
         warehouse.create(t)
-    plan = plan_ingest(requests, {t: warehouse.read(t) for t in tables}, work_dir)
+    spark = requests.sparkSession
+    work, replayed = committed_work(
+        spark, work_dir, 0, lambda w: plan_ingest(requests, {t: warehouse.read(t) for t in tables}, w))
+    plan = load_plan(spark, work)
     for t in tables:
-        warehouse.append(t, plan.inserted(t))
-    warehouse.append("rejects", plan.rejects())
-    warehouse.append("outcomes", plan.outcomes())
+        append_saved(warehouse, t, plan.inserted(t), [SPECS[t].key], replayed)
+    append_saved(warehouse, "rejects", plan.rejects(), ["request_id", "pos"], replayed)
+    append_saved(warehouse, "outcomes", plan.outcomes(), ["request_id"], replayed)
     return plan

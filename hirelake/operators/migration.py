@@ -128,29 +128,35 @@ def file_inventory(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
 
 
-def run_migration(warehouse, lines: DataFrame, spec: TableSpec) -> DataFrame:
+def run_migration(warehouse, lines: DataFrame, spec: TableSpec, work_dir: str | None = None) -> DataFrame:
     """Load the lines of files not loaded before into ``spec``'s table.
 
-    Creates the target, quarantine and file log tables if absent. The
-    classification is written to the warehouse's work folder before the
-    appends, since it reads the ids the target holds before them. Returns the
-    per-file inventory of this run.
+    Creates the target, quarantine and file log tables if absent. The lines
+    are parsed once and classified against the ids the target holds, and the
+    classification is committed under ``work_dir`` before the appends. Running
+    again with the same ``work_dir`` after a failure resumes from it and
+    appends only what is missing. Returns the per-file inventory of the run.
     """
     import uuid
 
+    from hirelake.streaming.batches import append_saved, committed_work
+
     spark = lines.sparkSession
-    work = f"{warehouse.root}/_work/migrate-{spec.name}-{uuid.uuid4().hex[:12]}"
+    work_dir = work_dir or f"{warehouse.root}/_work/migrate-{spec.name}-{uuid.uuid4().hex[:12]}"
     for t in (spec.name, "quarantine", "loaded_files"):
         warehouse.create(t)
-    done = warehouse.read("loaded_files").where(F.col("table_name") == spec.name).select("file_path")
-    new_lines = lines.where(F.col("table_name") == spec.name).join(done, "file_path", "left_anti")
-    loaded_ids = warehouse.read(spec.name).select(F.col(spec.key).cast("decimal(38,0)").alias("id_value"))
-    parse_lines(spread(new_lines), spec).drop("raw").write.parquet(f"{work}/parsed")
-    parsed = spark.read.parquet(f"{work}/parsed")
-    rank_duplicates(parsed, loaded_ids).write.parquet(f"{work}/classified")
+
+    def classify(work: str) -> None:
+        done = warehouse.read("loaded_files").where(F.col("table_name") == spec.name).select("file_path")
+        new_lines = lines.where(F.col("table_name") == spec.name).join(done, "file_path", "left_anti")
+        loaded_ids = warehouse.read(spec.name).select(F.col(spec.key).cast("decimal(38,0)").alias("id_value"))
+        parse_lines(spread(new_lines), spec).drop("raw").write.parquet(f"{work}/parsed")
+        rank_duplicates(spark.read.parquet(f"{work}/parsed"), loaded_ids).write.parquet(f"{work}/classified")
+
+    work, replayed = committed_work(spark, work_dir, 0, classify)
     classified = spark.read.parquet(f"{work}/classified")
-    warehouse.append(spec.name, kept_rows(classified, spec))
-    warehouse.append("quarantine", quarantined(classified))
+    append_saved(warehouse, spec.name, kept_rows(classified, spec), [spec.key], replayed)
+    append_saved(warehouse, "quarantine", quarantined(classified), ["file_path", "line_no"], replayed)
     inventory = file_inventory(classified)
-    warehouse.append("loaded_files", inventory)
+    append_saved(warehouse, "loaded_files", inventory, ["file_path"], replayed)
     return inventory

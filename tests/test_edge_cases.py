@@ -274,3 +274,14 @@ def test_responses_list_rejects_in_order(spark):
     status, body = got[2]
     assert status == 400 and set(body) == {"message"}
     assert body["message"].startswith("Error while inserting valid format transactions")
+
+
+def test_ingest_rerun_resumes_without_duplicates(spark):
+    from hirelake.operators.ingest import run_ingest
+    root = new_run_dir(spark, "resume")
+    wh = Warehouse(spark, f"{root}/wh")
+    reqs = _requests(spark, [json.dumps([variant(id=61), variant(id=62, name="x")]), json.dumps([variant(id=63)])])
+    run_ingest(wh, reqs, f"{root}/work", ["employees"])
+    run_ingest(wh, reqs, f"{root}/work", ["employees"])
+    assert sorted(r["id"] for r in wh.read("employees").collect()) == [61, 63]
+    assert wh.read("outcomes").count() == 2 and wh.read("rejects").count() == 1
