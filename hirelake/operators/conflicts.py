@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import bounded_broadcast
 from hirelake.specs import INSERT_FAILED
 
 REASONS = {
@@ -43,11 +42,11 @@ def ids_in_tables(claimed: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Claimed (table_name, id_value) pairs that the tables already hold.
 
     The claimed ids of a batch are usually far fewer than the ids of the
-    tables, so they are the (size-checked) broadcast side and the table ids
-    are scanned once without a shuffle.
+    tables; adaptive execution measures the claimed side after its shuffle
+    and broadcasts it when small, so the table ids are then streamed past it.
     """
     keys = ["table_name", "id_value"]
-    return existing_ids.join(bounded_broadcast(claimed.select(*keys).distinct()), keys, "left_semi")
+    return existing_ids.join(claimed.select(*keys).distinct(), keys, "left_semi")
 
 
 def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: DataFrame,

@@ -39,17 +39,25 @@ def _value_check(col: SpecColumn, f: RecordFields) -> tuple[Column, str]:
     raise ValueError(col.check)
 
 
-def first_error(spec: TableSpec, f: RecordFields) -> tuple[Column, Column]:
-    """(error, field) of the first failing check, both null for a valid record."""
-    error = failed_field = None
+def first_failure(spec: TableSpec, f: RecordFields) -> tuple[Column, list[str], list[str]]:
+    """Index (1-based) of the first failing check, null for a valid record, with
+    the message and the field name of every check in order."""
+    index, messages, fields = None, [], []
     for col in spec.columns:
         ok, message = _value_check(col, f)
         for cond, msg in ((~f.present(col.name), MISSING_FIELD), (~ok, message)):
-            if error is None:
-                error, failed_field = F.when(cond, F.lit(msg)), F.when(cond, F.lit(col.name))
-            else:
-                error, failed_field = error.when(cond, F.lit(msg)), failed_field.when(cond, F.lit(col.name))
-    return error, failed_field
+            messages.append(msg)
+            fields.append(col.name)
+            n = F.lit(len(messages))
+            index = F.when(cond, n) if index is None else index.when(cond, n)
+    return index, messages, fields
+
+
+def first_error(spec: TableSpec, f: RecordFields) -> tuple[Column, Column]:
+    """(error, field) of the first failing check, both null for a valid record."""
+    index, messages, fields = first_failure(spec, f)
+    return (F.element_at(F.array(*[F.lit(m) for m in messages]), index),
+            F.element_at(F.array(*[F.lit(x) for x in fields]), index))
 
 
 def typed_value(col: SpecColumn, f: RecordFields) -> Column:
@@ -87,10 +95,18 @@ def _by_table(specs: list[TableSpec], build) -> Column:
 
 
 def check_columns(specs: list[TableSpec], f: RecordFields, typed: bool = False) -> list[Column]:
-    """error, field, record, id_value, violations (and typed ``v_<name>`` values)."""
+    """error, field, record, id_value, violations (and typed ``v_<name>`` values).
+
+    The first failing check is found once per record (an index); the error
+    message and the field name are looked up from it.
+    """
+    failures = {s.name: first_failure(s, f) for s in specs}
+    index = _by_table(specs, lambda s: failures[s.name][0])
+    messages = _by_table(specs, lambda s: F.array(*[F.lit(m) for m in failures[s.name][1]]))
+    names = _by_table(specs, lambda s: F.array(*[F.lit(x) for x in failures[s.name][2]]))
     cols = [
-        _by_table(specs, lambda s: first_error(s, f)[0]).alias("error"),
-        _by_table(specs, lambda s: first_error(s, f)[1]).alias("field"),
+        F.element_at(messages, index).alias("error"),
+        F.element_at(names, index).alias("field"),
         F.to_json(f.record).alias("record"),
         _by_table(specs, lambda s: f.number(s.key)).alias("id_value"),
         _by_table(specs, lambda s: violations(s, f)).alias("violations"),
