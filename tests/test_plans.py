@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from hirelake.operators import migration as M
 from hirelake.operators.validation import validate_any
@@ -44,3 +45,14 @@ def test_first_line_wins_without_a_window(spark, small_dir):
     lines = HiringData(spark, small_dir).history_lines
     text = plan_text(M.classify_lines(lines, EMPLOYEES))
     assert "Window" not in text and "EvalPython" not in text
+
+
+def test_above_mean_scans_the_fact_table_once(spark, small_dir):
+    df = reports.departments_above_mean(spark, small_dir)
+    df.collect()
+    text = plan_text(df)
+    final = text.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    ids = re.findall(r"Scan parquet\s+\((\d+)\)", final)
+    details = {i: text.split(f"({i}) Scan parquet", 1)[1].split("\n\n", 1)[0] for i in ids}
+    assert sum("employees.parquet" in d for d in details.values()) == 1
