@@ -17,9 +17,5 @@ def integer_text_value(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), stripped.try_cast("decimal(38,0)"))
 
 
-def is_integer_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(INTEGER_TEXT), F.lit(False))
-
-
 def in_int_range(value: Column) -> Column:
     return value.between(F.lit(INT_MIN), F.lit(INT_MAX))

@@ -20,33 +20,16 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_integer(value: Column) -> Column:
-    """Integers of any size and booleans.
+def is_integer_type(json_type_name: Column) -> Column:
+    """Whether a VARIANT type name is that of a JSON integer (or boolean).
 
     A VARIANT keeps integers that fit 64 bits as BIGINT and wider ones as
     DECIMAL(p,0) with p >= 19; a decimal literal such as 1.0 becomes
     DECIMAL(p,0) with a small p and is not an integer.
     """
-    t = json_type(value)
-    precision = F.regexp_extract(t, r"\ADECIMAL\(([0-9]+),0\)\z", 1)
-    return F.coalesce(
-        t.isin("BIGINT", "BOOLEAN")
-        | ((precision != "") & (precision.try_cast("int") >= 19)),
-        F.lit(False))
-
-
-def is_json_string(value: Column) -> Column:
-    return F.coalesce(json_type(value) == "STRING", F.lit(False))
-
-
-def is_json_boolean(value: Column) -> Column:
-    return F.coalesce(json_type(value) == "BOOLEAN", F.lit(False))
-
-
-def integer_value(value: Column) -> Column:
-    """DECIMAL(38,0) of a JSON integer; booleans read as 1 and 0."""
-    return F.when(is_json_boolean(value), F.try_variant_get(value, "$", "boolean").cast("decimal(38,0)")) \
-        .otherwise(F.try_variant_get(value, "$", "decimal(38,0)"))
+    precision = F.regexp_extract(json_type_name, r"\ADECIMAL\(([0-9]+),0\)\z", 1)
+    return F.coalesce(json_type_name.isin("BIGINT", "BOOLEAN")
+                      | ((precision != "") & (precision.try_cast("int") >= 19)), F.lit(False))
 
 
 def string_value(value: Column) -> Column:
@@ -90,10 +73,7 @@ class RecordFields:
         return F.col(f"n__{name}")
 
     def is_integer(self, name: str) -> Column:
-        t = self.type(name)
-        precision = F.regexp_extract(t, r"\ADECIMAL\(([0-9]+),0\)\z", 1)
-        return F.coalesce(t.isin("BIGINT", "BOOLEAN")
-                          | ((precision != "") & (precision.try_cast("int") >= 19)), F.lit(False))
+        return is_integer_type(self.type(name))
 
     def is_string(self, name: str) -> Column:
         return F.coalesce(self.type(name) == "STRING", F.lit(False))

@@ -14,7 +14,6 @@ replaces the table's rows, keeping the table's definition.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,6 @@ from hirelake.specs import TEXT_MAX, TableSpec
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 SNAPSHOT_TIME_FORMAT = "%Y-%m-%dT%H-%M-%S"
-SNAPSHOT_NAME = re.compile(r"\A(?P<table>.+)_backup_(?P<at>\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2})\Z")
 
 
 def snapshot_name(table: str, at: dt.datetime) -> str:

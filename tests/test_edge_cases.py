@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import os
-import uuid
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -259,7 +259,6 @@ def test_backup_of_empty_table_and_text_times(spark):
 
 def test_unique_work_folders(spark):
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
-    assert uuid.UUID(int=0)
 
 
 def test_responses_list_rejects_in_order(spark):
@@ -285,3 +284,28 @@ def test_ingest_rerun_resumes_without_duplicates(spark):
     run_ingest(wh, reqs, f"{root}/work", ["employees"])
     assert sorted(r["id"] for r in wh.read("employees").collect()) == [61, 63]
     assert wh.read("outcomes").count() == 2 and wh.read("rejects").count() == 1
+
+
+def test_landed_lines_numbered_across_file_blocks(spark):
+    from hirelake.sources.history import read_landed_lines
+    root = new_run_dir(spark, "landed")
+    local = re.sub(r"\Afile:(//)?", "", root)
+    files = {"landing/employees/2021/07/part.csv": [f"{i},Ana Ruiz{i},2021-07-01T00:00:00Z,1,1" for i in range(1, 41)],
+             "landing/jobs/part.csv": ["1,Analyst", "", "2,Engineer"]}
+    for rel, lines in files.items():
+        os.makedirs(os.path.dirname(f"{local}/{rel}"), exist_ok=True)
+        with open(f"{local}/{rel}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = read_landed_lines(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file_path"], []).append((r["line_no"], r["line"], r["table_name"]))
+    for rel, lines in files.items():
+        table = rel.split("/")[1]
+        assert sorted(by_file[rel]) == [(i + 1, line, table) for i, line in enumerate(lines)]
+    assert len(read_landed_lines(spark, root, "jobs").collect()) == 3
