@@ -307,6 +307,40 @@ def hires_rollup_department_job(employees: DataFrame, departments: DataFrame, jo
     return rolled.select(level.alias("level"), "department", "job", "hires")
 
 
+def department_job_turnover(employees: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Hires per department and job name in each calendar quarter against the quarter before.
+
+    A pair's history runs from its first to its last quarter with hires, quiet
+    quarters counting as 0, and its first quarter compares with 0. Hires are
+    counted per raw (department_id, job_id, quarter) first; each pair then
+    gathers a map from quarter to hires, whose size is bounded by the number of
+    quarters and not by the hires, and the quarters of its span are read off it.
+    """
+    t = F.year("datetime") * 4 + F.quarter("datetime") - 1
+    counts = (employees
+              .where(F.col("datetime").isNotNull() & F.col("department_id").isNotNull()
+                     & F.col("job_id").isNotNull())
+              .groupBy("department_id", "job_id", t.alias("t"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    named = (counts
+             .join(_departments(departments), F.col("department_id") == F.col("department_key"))
+             .join(_jobs(jobs), F.col("job_id") == F.col("job_key"))
+             .groupBy("department", "job", "t")
+             .agg(F.sum("n").cast("bigint").alias("hires")))
+    pairs = named.groupBy("department", "job").agg(
+        F.min("t").alias("t0"), F.max("t").alias("t1"),
+        F.map_from_entries(F.collect_list(F.struct("t", "hires"))).alias("by_quarter"))
+    quarters = pairs.select("department", "job", "by_quarter",
+                            F.explode(F.sequence("t0", "t1")).alias("t"))
+    hires = F.coalesce(F.col("by_quarter")[F.col("t")], F.lit(0)).cast("bigint")
+    prev = F.coalesce(F.col("by_quarter")[F.col("t") - 1], F.lit(0)).cast("bigint")
+    return quarters.select(
+        "department", "job",
+        F.floor(F.col("t") / 4).cast("int").alias("year"),
+        (F.col("t") % 4 + 1).cast("int").alias("quarter"),
+        hires.alias("hires"), prev.alias("prev_hires"), (hires - prev).alias("change"))
+
+
 def forecast_quarterly_hires(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Next quarter's hires per department from a least-squares line over its quarterly history.
 

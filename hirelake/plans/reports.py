@@ -139,6 +139,13 @@ def hires_rollup_department_job(spark: SparkSession, data_dir: str, year: int =
     return R.hires_rollup_department_job(d.employees, d.departments, d.jobs, year)
 
 
+@job
+def department_job_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-over-quarter hires per department and job name, to show where hiring moved."""
+    d = HiringData(spark, data_dir)
+    return R.department_job_turnover(d.employees, d.departments, d.jobs)
+
+
 @job
 def forecast_quarterly_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     d = HiringData(spark, data_dir)

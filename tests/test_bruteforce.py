@@ -132,3 +132,28 @@ def test_forecast_is_a_least_squares_line(spark, data_dir, rows):
             expected = float(ys[0])
         assert math.isclose(got[dep]["forecast_hires"], expected, rel_tol=1e-6, abs_tol=1e-6)
         assert got[dep]["last_quarter_hires"] == ys[-1]
+
+
+def test_turnover_against_serial_quarters(spark, data_dir, rows):
+    employees, departments, jobs = rows
+    dept_names = defaultdict(list)
+    for d in departments:
+        dept_names[d["id"]].append(d["department"])
+    job_names = defaultdict(list)
+    for j in jobs:
+        job_names[j["id"]].append(j["job"])
+    hires = defaultdict(Counter)
+    for e in employees:
+        if e["datetime"] is None or e["department_id"] is None or e["job_id"] is None:
+            continue
+        t = e["datetime"].year * 4 + (e["datetime"].month - 1) // 3
+        for dn in dept_names.get(e["department_id"], []):
+            for jn in job_names.get(e["job_id"], []):
+                hires[(dn, jn)][t] += 1
+    want = []
+    for (dn, jn), by_t in hires.items():
+        for t in range(min(by_t), max(by_t) + 1):
+            n, prev = by_t.get(t, 0), by_t.get(t - 1, 0)
+            want.append((dn, jn, t // 4, t % 4 + 1, n, prev, n - prev))
+    got = [tuple(r) for r in reports.department_job_turnover(spark, data_dir).collect()]
+    assert Counter(got) == Counter(want)
