@@ -106,6 +106,26 @@ def rejects_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("request_id").alias("requests"))
 
 
+@job
+def reject_samples_per_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, failing field and error: how many records fail so, and the first of them.
+
+    The example is the failing record with the smallest (request_id, pos), as
+    JSON, so a triage of a new client bug starts from one concrete payload.
+    ``min_by`` combines map-side, so one very common error costs no more than
+    a rare one.
+    """
+    rejects = validate_all(_elements(spark, data_dir)).where(F.col("error").isNotNull())
+    first = F.min_by(F.struct("request_id", "pos", "record"),
+                     F.struct("request_id", "pos"))
+    return (rejects.groupBy("table_name", "field", "error")
+            .agg(F.count(F.lit(1)).alias("rejects"), first.alias("first"))
+            .select("table_name", "field", "error", "rejects",
+                    F.col("first.request_id").alias("example_request_id"),
+                    F.col("first.pos").alias("example_pos"),
+                    F.col("first.record").alias("example_record")))
+
+
 def _ingest_one(spark: SparkSession, data_dir: str, table: str,
                 warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse(spark, new_run_dir(spark, f"ingest-{table}"))

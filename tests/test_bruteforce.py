@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from hirelake.plans import profiles, reports
+from hirelake.plans import ingest, profiles, reports
 from hirelake.sources.tables import HiringData
 
 NAME = re.compile(r"^\S+\s\S+$")
@@ -157,3 +157,14 @@ def test_turnover_against_serial_quarters(spark, data_dir, rows):
             want.append((dn, jn, t // 4, t % 4 + 1, n, prev, n - prev))
     got = [tuple(r) for r in reports.department_job_turnover(spark, data_dir).collect()]
     assert Counter(got) == Counter(want)
+
+
+def test_reject_samples_pick_the_first_failing_record(spark, data_dir):
+    groups = defaultdict(list)
+    for r in ingest.request_rejects(spark, data_dir).collect():
+        groups[(r["table_name"], r["field"], r["error"])].append((r["request_id"], r["pos"], r["record"]))
+    want = {k: (len(v), *min(v)) for k, v in groups.items()}
+    got = {(r["table_name"], r["field"], r["error"]):
+           (r["rejects"], r["example_request_id"], r["example_pos"], r["example_record"])
+           for r in ingest.reject_samples_per_error(spark, data_dir).collect()}
+    assert got == want
