@@ -203,3 +203,27 @@ SELECT CASE grouping(department, job) WHEN 0 THEN 'pair' WHEN 1 THEN 'department
        department, job, count(*) AS hires
 FROM h GROUP BY ROLLUP (department, job)
 """
+
+DEPARTMENT_JOB_TURNOVER_SQL = """
+WITH named AS (
+    SELECT d.department, j.job, year(e.datetime) * 4 + quarter(e.datetime) - 1 AS t, count(*) AS hires
+    FROM employees e
+    JOIN departments d ON e.department_id = d.id
+    JOIN jobs j ON e.job_id = j.id
+    WHERE e.datetime IS NOT NULL
+    GROUP BY d.department, j.job, t
+), bounds AS (
+    SELECT department, job, min(t) AS t0, max(t) AS t1 FROM named GROUP BY department, job
+), spans AS (
+    SELECT department, job, unnest(range(t0, t1 + 1)) AS t FROM bounds
+)
+SELECT s.department, s.job, CAST(s.t // 4 AS INTEGER) AS year, CAST(s.t % 4 + 1 AS INTEGER) AS quarter,
+       CAST(coalesce(n.hires, 0) AS BIGINT) AS hires,
+       CAST(coalesce(p.hires, 0) AS BIGINT) AS prev_hires,
+       CAST(coalesce(n.hires, 0) - coalesce(p.hires, 0) AS BIGINT) AS change
+FROM spans s
+LEFT JOIN named n ON n.department IS NOT DISTINCT FROM s.department
+                 AND n.job IS NOT DISTINCT FROM s.job AND n.t = s.t
+LEFT JOIN named p ON p.department IS NOT DISTINCT FROM s.department
+                 AND p.job IS NOT DISTINCT FROM s.job AND p.t = s.t - 1
+"""

@@ -25,6 +25,7 @@ CASES = {
     "cumulative_hires_by_department": reports_sql.CUMULATIVE_HIRES_BY_DEPARTMENT_SQL,
     "department_hire_share": reports_sql.DEPARTMENT_HIRE_SHARE_SQL,
     "top_jobs_by_hires": reports_sql.TOP_JOBS_BY_HIRES_SQL,
+    "department_job_turnover": reports_sql.DEPARTMENT_JOB_TURNOVER_SQL,
     "first_and_last_hire_per_department": reports_sql.FIRST_AND_LAST_HIRE_PER_DEPARTMENT_SQL,
     "hiring_spikes": reports_sql.HIRING_SPIKES_SQL,
     "hires_rollup_department_job": reports_sql.HIRES_ROLLUP_DEPARTMENT_JOB_SQL,
