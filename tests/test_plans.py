@@ -56,3 +56,11 @@ def test_above_mean_scans_the_fact_table_once(spark, small_dir):
     ids = re.findall(r"Scan parquet\s+\((\d+)\)", final)
     details = {i: text.split(f"({i}) Scan parquet", 1)[1].split("\n\n", 1)[0] for i in ids}
     assert sum("employees.parquet" in d for d in details.values()) == 1
+
+
+def test_turnover_scans_the_fact_table_once_without_a_window(spark, small_dir):
+    text = plan_text(reports.department_job_turnover(spark, small_dir))
+    ids = re.findall(r"Scan parquet\s+\((\d+)\)", text)
+    details = [text.split(f"({i}) Scan parquet", 1)[1].split("\n\n", 1)[0] for i in set(ids)]
+    assert sum("employees.parquet" in d for d in details) == 1
+    assert "Window" not in text and "CartesianProduct" not in text
