@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.joins import BROADCAST_ROW_LIMIT
 from hirelake.specs import INSERT_FAILED
 
 REASONS = {
@@ -42,11 +43,17 @@ def ids_in_tables(claimed: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Claimed (table_name, id_value) pairs that the tables already hold.
 
     The claimed ids of a batch are usually far fewer than the ids of the
-    tables; adaptive execution measures the claimed side after its shuffle
-    and broadcasts it when small, so the table ids are then streamed past it.
+    tables. When the claimed rows are under the broadcast bound, their
+    distinct ids are broadcast and the table ids stream past them with no
+    shuffle; the bound is checked on the rows before de-duplication, which
+    needs no shuffle and stops early. Above it both sides are shuffled on the
+    key.
     """
     keys = ["table_name", "id_value"]
-    return existing_ids.join(claimed.select(*keys).distinct(), keys, "left_semi")
+    ids = claimed.select(*keys)
+    if ids.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return existing_ids.join(F.broadcast(ids.distinct()), keys, "left_semi")
+    return existing_ids.join(ids.distinct(), keys, "left_semi")
 
 
 def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: DataFrame,
