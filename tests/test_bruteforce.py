@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python over the same rows."""
+"""Queries checked against brute-force Python over the same rows, chiefly those without reference SQL."""
 
 import math
 import re
