@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -309,3 +310,23 @@ def test_landed_lines_numbered_across_file_blocks(spark):
         table = rel.split("/")[1]
         assert sorted(by_file[rel]) == [(i + 1, line, table) for i, line in enumerate(lines)]
     assert len(read_landed_lines(spark, root, "jobs").collect()) == 3
+
+
+def test_claimed_ids_same_under_and_over_the_broadcast_bound(spark, monkeypatch):
+    from hirelake.operators import conflicts
+    claimed = spark.createDataFrame(
+        [(t, None if i is None else Decimal(i)) for t, i in
+         [("employees", 1), ("employees", 1), ("jobs", 1), ("employees", 5), ("employees", None)]],
+        "table_name STRING, id_value DECIMAL(38,0)")
+    existing = spark.createDataFrame(
+        [(t, None if i is None else Decimal(i)) for t, i in
+         [("employees", 1), ("employees", 2), ("jobs", 3), ("departments", 5), ("employees", None)]],
+        "table_name STRING, id_value DECIMAL(38,0)")
+
+    def found():
+        return sorted((r["table_name"], int(r["id_value"]))
+                      for r in conflicts.ids_in_tables(claimed, existing).collect())
+
+    broadcast = found()
+    monkeypatch.setattr(conflicts, "BROADCAST_ROW_LIMIT", 2)
+    assert found() == broadcast == [("employees", 1)]
