@@ -18,6 +18,7 @@ from hirelake.llm.tables import documents, kept
 from hirelake.plans.jobs import job
 
 
+@job
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of grade 0, by a model fitted on the labelled ones among them."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
@@ -25,11 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return graded.where(~F.col("toxic")).select(docs.columns)
 
 
+@job
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text, ignoring the case of A-Z."""
     return exact_dedup.mark_exact_duplicates(docs).where("kept").select(docs.columns)
 
 
+@job
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
     Rows that share an id stay or go together; rows without an id stay."""
@@ -39,6 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+@job
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that a document before them has. A
     document of which nothing is left stays with an empty text."""
@@ -48,6 +52,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     return left.select(docs.columns)
 
 
+@job
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sequences of 2,048 tokens: where each piece of a document lies, and its token ids."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)

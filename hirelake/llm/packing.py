@@ -24,6 +24,7 @@ from hirelake.plans.jobs import job
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 1024
+DOCUMENTS_AT_ONCE = 256       # how many a task tokenises before it hands on their pieces
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
           "sequence_id long, offset long")
 # How the vocabulary's tokenizer splits a text before merging bytes.
@@ -123,9 +124,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TO
         tokenizer = ByteTokenizer(tokenizer_path)
         bins = OpenBins(size, open_bins, TaskContext.get().partitionId() << 40)
         names = [*(c.split()[0] for c in PIECES.split(", ")), *["ids"] * with_ids]
-        for batch in batches:
+        slices = (batch.iloc[i:i + DOCUMENTS_AT_ONCE] for batch in batches
+                  for i in range(0, len(batch), DOCUMENTS_AT_ONCE))
+        for part_of_batch in slices:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(part_of_batch["doc_id"], part_of_batch["text"]):
                 ids = np.append(tokenizer.ids(text or ""), np.uint32(end_id)).astype("<u4")
                 for piece, (start, length) in enumerate(pieces_of(len(ids), size)):
                     part = ids[start:start + length]

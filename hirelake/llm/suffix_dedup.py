@@ -30,7 +30,7 @@ from hirelake.plans.jobs import job
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 24
-BATCH_BYTES = 8 * 2 ** 20
+BATCH_BYTES = 4 * 2 ** 20
 SLICE_BYTES = 1 << 18
 LAST = 2 ** 63 - 1
 BASE = 0x9E3779B97F4A7C15
@@ -257,7 +257,7 @@ class PassageIndex:
             which = np.cumsum(new) - 1
             again = (flags_of(answers, 2)[which] > 0) | (place[doc[np.flatnonzero(new)[which]]] < place[doc])
             cover(doc[again], strings["at"].to_numpy()[again], 1)
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
         out = {c: [] for c in RESULT}
         for text, a, b in zip(texts, base, base[1:]):
             lost = gone[a:b]
@@ -291,7 +291,7 @@ def remove_repeated_passages(docs: DataFrame, batch_bytes: int = BATCH_BYTES) ->
     Input columns with the added names are replaced. An empty table stays empty.
 
     The texts are shuffled once, by batch; beyond that about a twelfth of their size
-    in fingerprints. A batch of 8 MB takes about 300 MB of memory in its task.
+    in fingerprints. A batch takes about forty times its size in memory.
     """
     columns = [c for c in docs.columns if c not in RESULT and c != "text"]
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.tables import documents
 from hirelake.plans.jobs import job
 
-SAMPLE_PER_LABEL = 6_000      # labelled documents to fit on, toxic and clean each
+SAMPLE_PER_LABEL = 3_000      # labelled documents to fit on, toxic and clean each
 N_FEATURES = 2 ** 20          # hashed features
 N_SELECTED = 8_192            # features that enter the regression
 STEMS = (4, 5, 7)             # letters of the stems that a word counts by
@@ -71,13 +71,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", "toxic", features("text").alias("features")).orderBy("doc_id").toPandas())
-    return [np.asarray(x, dtype=np.int64) for x in rows["features"]], rows["toxic"].to_numpy(dtype=np.int64)
+    return [np.asarray(x) for x in rows["features"]], rows["toxic"].to_numpy(dtype=np.int64)
 
 
 def informative(rows: list[np.ndarray], toxic: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` features that are more frequent in toxic documents by the widest margin."""
-    seen = [np.bincount(np.concatenate([np.unique(r) for r, t in zip(rows, toxic) if t == label] or [[0]]).astype(int),
-                        minlength=N_FEATURES) for label in (0, 1)]
+    seen = np.zeros((2, N_FEATURES), np.int64)
+    for r, t in zip(rows, toxic):
+        seen[t, r] += 1
     size = [max(1, int((toxic == label).sum())) for label in (0, 1)]
     share = (seen[0] + seen[1]) / sum(size)
     error = np.sqrt(np.maximum(share * (1 - share) * (1 / size[0] + 1 / size[1]), 1e-12))
