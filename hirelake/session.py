@@ -19,6 +19,8 @@ PERFORMANCE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows with long texts go to Python in small batches, so that a worker's memory stays small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
