@@ -39,14 +39,18 @@ def string_value(value: Column) -> Column:
 class RecordFields:
     """Per-field columns extracted once from a record VARIANT.
 
+    ``text`` is the record's JSON text where it holds numbers too long for a
+    VARIANT, else null; whether such a number is an integer is read off its digits.
+
     ``columns()`` adds, for every field name, the value, its JSON type, its
     text (for strings) and its integer value (for integers and booleans);
     the checks then read these columns instead of navigating the VARIANT
     again for every rule.
     """
 
-    def __init__(self, record: Column, names: list[str]):
+    def __init__(self, record: Column, names: list[str], text: Column):
         self.record = record
+        self.record_text = text
         self.names = list(dict.fromkeys(names))
 
     def columns(self) -> list[Column]:
@@ -56,6 +60,8 @@ class RecordFields:
             t = json_type(v)
             cols += [v.alias(f"f__{n}"), t.alias(f"t__{n}"),
                      F.when(t == "STRING", string_value(v)).alias(f"s__{n}"),
+                     F.when(self.record_text.isNotNull() & ~t.isin("STRING", "BOOLEAN"),
+                            F.from_json(self.record_text, "map<string,string>")[n].rlike(r"\A-?[0-9]+\z")).alias(f"i__{n}"),
                      F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("decimal(38,0)"))
                       .otherwise(F.try_variant_get(v, "$", "decimal(38,0)")).alias(f"n__{n}")]
         return cols
@@ -73,7 +79,7 @@ class RecordFields:
         return F.col(f"n__{name}")
 
     def is_integer(self, name: str) -> Column:
-        return is_integer_type(self.type(name))
+        return F.coalesce(F.col(f"i__{name}"), is_integer_type(self.type(name)))
 
     def is_string(self, name: str) -> Column:
         return F.coalesce(self.type(name) == "STRING", F.lit(False))

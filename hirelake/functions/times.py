@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ingest: Y-M-DTh:m:sZ, T and Z in any case, four-digit year, other parts one or two digits.
-INGEST_DATETIME_SHAPE = r"(?i)\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z\z"
+# Ingest: Y-M-DTh:m:sZ, T and Z in any case, four-digit year, other parts one or two digits,
+# a one-digit day optionally after a space.
+INGEST_DATETIME_SHAPE = r"(?i)\A[0-9]{4}-[0-9]{1,2}-([0-9]{1,2}| [0-9])T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z\z"
 # Migration: yyyy-MM-ddTHH:mm:ssZ or yyyy-MM-dd HH:mm:ss, two-digit fields.
 HISTORY_DATETIME_SHAPE = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
                           r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})\z")

@@ -20,6 +20,8 @@ the work folder so the lineage stays short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def ids_in_tables(claimed: DataFrame, existing_ids: DataFrame) -> DataFrame:
 
 
 def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: DataFrame,
-                      work_dir: str, max_rounds: int = 10_000) -> DataFrame:
+                      work_dir: str) -> DataFrame:
     """Decide every request; intermediate state is written under ``work_dir``.
 
     ``requests``: request_id, table_name for each distinct request with a valid body.
@@ -71,7 +73,7 @@ def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: D
 
     unstorable = _reason_rows(valid.where(F.size("violations") > 0), "unstorable")
     repeated = _reason_rows(valid.groupBy("request_id", "table_name", "id_value")
-                            .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
+                            .agg(F.count(F.lit(1)).alias("n")).where("n > 1 and id_value is not null"), "repeated")
     taken_before = ids_in_tables(valid, existing_ids)
     in_table = _reason_rows(valid.join(taken_before, ["table_name", "id_value"], "left_semi"), "in_table")
     rank = F.array_position(F.array(*[F.lit(r) for r in _STATIC_ORDER]), F.col("reason"))
@@ -88,11 +90,11 @@ def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: D
                      .agg(F.count(F.lit(1)).alias("claimants")).where("claimants > 1")
                      .drop("claimants"))
     claims.join(contested_ids, ["table_name", "id_value"], "left_semi").write.parquet(f"{work_dir}/contested")
-    contested = spark.read.parquet(f"{work_dir}/contested")
+    live = spark.read.parquet(f"{work_dir}/contested")
 
+    # Each round reads only the claims still undecided, and decides at least the smallest request.
     decided = None
-    for round_no in range(max_rounds):
-        live = contested if decided is None else contested.join(decided, "request_id", "left_anti")
+    for round_no in count():
         if live.isEmpty():
             break
         undecided = live.select("request_id").distinct()
@@ -109,8 +111,8 @@ def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: D
         this_round.write.parquet(path)
         done = spark.read.parquet(path)
         decided = done if decided is None else decided.unionByName(done)
-    else:
-        raise RuntimeError(f"conflict resolution did not finish in {max_rounds} rounds")
+        live.join(done, "request_id", "left_anti").write.parquet(f"{work_dir}/live={round_no}")
+        live = spark.read.parquet(f"{work_dir}/live={round_no}")
 
     failed = static_fail
     if decided is not None:

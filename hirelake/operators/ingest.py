@@ -32,7 +32,8 @@ def record_checks(requests: DataFrame, specs: list[TableSpec]) -> DataFrame:
     reqs = parse_bodies(distinct_requests(requests.where(F.col("table_name").isin([s.name for s in specs]))))
     exploded = reqs.select("request_id", "table_name", "valid_body",
                            F.when(F.col("valid_body"), F.size("elements")).alias("elements"),
-                           F.posexplode_outer("elements").alias("pos", "element"))
+                           F.posexplode_outer("elements").alias("pos", "e")).select(
+        "*", F.col("e.value").alias("element"), F.col("e.text").alias("element_text")).drop("e")
     is_object = F.coalesce(F.try_variant_get("element", "$", "map<string,variant>").isNotNull(), F.lit(False))
     f = record_fields(specs)
     with_fields = exploded.select("*", is_object.alias("is_object"), *f.columns())

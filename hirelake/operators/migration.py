@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.integers import in_int_range, integer_text_value
+from hirelake.functions.integers import in_int_range, integer_text_value, is_integer_text
 from hirelake.functions.times import HISTORY_DATETIME_SHAPE, parse_wallclock
 from hirelake.operators.joins import spread
 from hirelake.specs import TEXT_MAX, TableSpec
@@ -59,8 +59,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     too_long = F.lit(False)
     for c in spec.text_columns:
         too_long = too_long | F.coalesce(F.length(F.col(f"raw.{c}")) > TEXT_MAX, F.lit(False))
-    reason = (F.when(key_value.isNull(), F.lit(BAD_KEY))
-              .when(~in_int_range(key_value), F.lit(KEY_OUT_OF_RANGE))
+    reason = (F.when(~is_integer_text(F.col(f"raw.{spec.key}")), F.lit(BAD_KEY))
+              .when(~F.coalesce(in_int_range(key_value), F.lit(False)), F.lit(KEY_OUT_OF_RANGE))
               .when(too_long, F.lit(TOO_LONG)))
     typed = [typed_field(c, F.col(f"raw.{c.name}")).alias(c.name) for c in spec.columns]
     return split.select("table_name", "file_path", "line_no", "line", "landed_at", "raw",
@@ -110,7 +110,7 @@ def field_failures(lines: DataFrame, spec: TableSpec) -> DataFrame:
         if c.check not in ("int", "datetime"):
             continue
         raw = F.col(f"raw.{c.name}")
-        typed = integer_text_value(raw) if c.name == spec.key else typed_field(c, raw)
+        typed = F.when(is_integer_text(raw), raw) if c.name == spec.key else typed_field(c, raw)
         aggs.append(F.struct(F.lit(c.name).alias("column_name"),
                              F.count(raw).alias("present"),
                              F.count_if(raw.isNotNull() & typed.isNull()).alias("failed")))
@@ -119,13 +119,15 @@ def field_failures(lines: DataFrame, spec: TableSpec) -> DataFrame:
             .select(F.lit(spec.name).alias("table_name"), "c.column_name", "c.present", "c.failed"))
 
 
-def file_inventory(classified: DataFrame) -> DataFrame:
-    """Per file: arrival time, non-empty lines, and how many were loaded or quarantined."""
-    return classified.groupBy("table_name", "file_path").agg(
-        F.min("landed_at").alias("landed_at"),
+def file_inventory(lines: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per file of ``lines``: arrival time, non-empty lines, and how many were loaded or
+    quarantined. A file of empty lines counts 0."""
+    files = lines.groupBy("table_name", "file_path").agg(F.min("landed_at").alias("landed_at"))
+    counts = classified.groupBy("table_name", "file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
+    return files.join(counts, ["table_name", "file_path"], "left").na.fill(0, ["lines", "loaded", "quarantined"])
 
 
 def run_migration(warehouse, lines: DataFrame, spec: TableSpec, work_dir: str | None = None) -> DataFrame:

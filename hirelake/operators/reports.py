@@ -302,9 +302,13 @@ def hires_rollup_department_job(employees: DataFrame, departments: DataFrame, jo
              .select("department", "job",
                      sum(F.col(c) for c in QUARTER_COLUMNS).alias("n")))
     rolled = named.rollup("department", "job").agg(
-        F.sum("n").cast("bigint").alias("hires"), F.grouping_id().alias("g"))
-    level = (F.when(F.col("g") == 0, "pair").when(F.col("g") == 1, "department").otherwise("all"))
-    return rolled.select(level.alias("level"), "department", "job", "hires")
+        F.sum("n").cast("bigint").alias("hires"), F.grouping_id().alias("g")).where("g < 3")
+    level = F.when(F.col("g") == 0, "pair").otherwise("department")
+    # An aggregate of its own, so that a year without hires has a total too.
+    total = named.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("hires"))
+    nothing = F.lit(None).cast("string")
+    return rolled.select(level.alias("level"), "department", "job", "hires").union(
+        total.select(F.lit("all"), nothing, nothing, "hires"))
 
 
 def department_job_turnover(employees: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -345,18 +349,20 @@ def forecast_quarterly_hires(employees: DataFrame, departments: DataFrame) -> Da
     """Next quarter's hires per department from a least-squares line over its quarterly history.
 
     Quarters are numbered ``t = 4 * year + quarter - 1``; a department's history
-    runs from its first to its last quarter with hires, quiet quarters counting
-    as 0. The fit needs only per-department sums, so it is one aggregation.
+    runs from its first quarter with hires to the last quarter of the whole table,
+    quiet quarters counting as 0. The fit needs only per-department sums.
     """
     quarterly = (_matched_department_hires(employees, departments)
                  .groupBy(F.col("department_id").cast("int").alias("department_id"),
                           (F.year("datetime") * 4 + F.quarter("datetime") - 1).alias("t"))
                  .agg(F.count(F.lit(1)).cast("double").alias("y")))
-    stats = quarterly.groupBy("department_id").agg(
-        F.min("t").alias("t0"), F.max("t").alias("t1"),
+    last = quarterly.agg(F.max("t")).scalar()
+    quarterly = quarterly.withColumn("t1", last)
+    stats = quarterly.groupBy("department_id", "t1").agg(
+        F.min("t").alias("t0"),
         F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max_by("y", "t").alias("last_hires"))
+        F.sum(F.when(F.col("t") == F.col("t1"), F.col("y")).otherwise(0.0)).alias("last_hires"))
     # sums over the full range t0..t1 with zeros for quiet quarters, in u = t - t0
     n = F.col("t1") - F.col("t0") + 1
     su = n * (n - 1) / 2

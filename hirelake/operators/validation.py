@@ -23,7 +23,7 @@ from hirelake.specs import (BAD_DATETIME, BAD_NAME, BAD_TYPE, MISSING_FIELD, SPE
 
 def record_fields(specs: list[TableSpec], record: Column | None = None) -> RecordFields:
     names = [c.name for s in specs for c in s.columns]
-    return RecordFields(F.col("element") if record is None else record, names)
+    return RecordFields(F.col("element") if record is None else record, names, F.col("element_text"))
 
 
 def _value_check(col: SpecColumn, f: RecordFields) -> tuple[Column, str]:
@@ -107,7 +107,7 @@ def check_columns(specs: list[TableSpec], f: RecordFields, typed: bool = False)
     cols = [
         F.element_at(messages, index).alias("error"),
         F.element_at(names, index).alias("field"),
-        F.to_json(f.record).alias("record"),
+        F.coalesce(f.record_text, F.to_json(f.record)).alias("record"),
         _by_table(specs, lambda s: f.number(s.key)).alias("id_value"),
         _by_table(specs, lambda s: violations(s, f)).alias("violations"),
     ]
@@ -159,7 +159,8 @@ def key_conflicts(validated: DataFrame, table: DataFrame) -> DataFrame:
     the claimed side when its measured size is small, so the table is then
     scanned without a shuffle.
     """
-    valid = validated.where(F.col("error").isNull()).select("request_id", "id_value")
+    valid = (validated.where(F.col("error").isNull() & F.col("id_value").isNotNull())
+             .select("request_id", "id_value"))
     repeated = (valid.groupBy("request_id", "id_value").agg(F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("request_id", "id_value", F.lit("repeated_in_request").alias("reason")))
     ids = table.select(F.col("id").cast("decimal(38,0)").alias("id_value"))

@@ -18,13 +18,15 @@ from hirelake.operators.validation import column_violations as _violations
 from hirelake.operators.validation import key_conflicts, validate_all, validate_elements
 from hirelake.session import new_run_dir
 from hirelake.sources import requests as Q
-from hirelake.sources.tables import HiringData
+from hirelake.sources.tables import HiringData, read_table
 from hirelake.specs import DEPARTMENTS, EMPLOYEES, JOBS, SPECS, TableSpec
 from hirelake.warehouse import Warehouse
 
 
-def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
+def _elements(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     reqs = HiringData(spark, data_dir).insert_requests
+    if table:
+        reqs = reqs.where(F.col("table_name") == table)
     return Q.request_elements(Q.parse_bodies(Q.distinct_requests(reqs)))
 
 
@@ -35,7 +37,7 @@ def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validate(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return validate_elements(_elements(spark, data_dir), spec).select("request_id", "pos", "error")
+    return validate_elements(_elements(spark, data_dir, spec.name), spec).select("request_id", "pos", "error")
 
 
 @job
@@ -88,6 +90,33 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.outcomes()
 
 
+@job
+def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of first delivery, how long requests waited for their outcome, in seconds."""
+    data = HiringData(spark, data_dir)
+    arrived = data.insert_requests.groupBy("request_id").agg(F.min("received_at").alias("arrived"))
+    log = read_table(spark, data_dir, "request_processing")
+    finished = log.groupBy("request_id").agg(F.min("processed_at").alias("finished"))
+    wait = (F.unix_micros("finished") - F.unix_micros("arrived")) / 1e6
+    return (arrived.join(finished, "request_id", "left").withColumn("wait", wait)
+            .groupBy(F.date_trunc("hour", "arrived").alias("hour")).agg(
+                F.count(F.lit(1)).alias("requests"), F.count_if(F.col("wait").isNull()).alias("unfinished"),
+                F.avg("wait").alias("mean_wait"), F.median("wait").alias("median_wait"),
+                F.max("wait").alias("max_wait")))
+
+
+INGEST_LAG_BY_HOUR_SQL = """
+WITH arrived AS (SELECT request_id, min(received_at) AS arrived FROM insert_requests GROUP BY request_id),
+     finished AS (SELECT request_id, min(processed_at) AS finished FROM request_processing GROUP BY request_id),
+     waits AS (SELECT date_trunc('hour', arrived) AS hour,
+                      (epoch_us(finished) - epoch_us(arrived)) / 1e6 AS wait
+               FROM arrived LEFT JOIN finished USING (request_id))
+SELECT hour, count(*) AS requests, count(*) - count(wait) AS unfinished,
+       avg(wait) AS mean_wait, median(wait) AS median_wait, max(wait) AS max_wait
+FROM waits GROUP BY hour
+"""
+
+
 @job
 def request_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every invalid record with its failing field and reason, appended to a rejects table."""
@@ -127,12 +156,13 @@ def reject_samples_per_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_one(spark: SparkSession, data_dir: str, table: str,
-                warehouse: Warehouse | None = None) -> DataFrame:
+                warehouse: Warehouse | None = None, work_dir: str | None = None) -> DataFrame:
+    """``work_dir`` names the work folder of an earlier run that is to be resumed."""
     wh = warehouse or Warehouse(spark, new_run_dir(spark, f"ingest-{table}"))
     if not wh.exists(table):
         wh.create(table)
         wh.append(table, getattr(HiringData(spark, data_dir), table))
-    run_ingest(wh, HiringData(spark, data_dir).insert_requests, f"{wh.root}/_work", [table])
+    run_ingest(wh, HiringData(spark, data_dir).insert_requests, work_dir or new_run_dir(spark, "ingest-work"), [table])
     return wh.read(table)
 
 

@@ -161,5 +161,6 @@ def report_csv_export(spark: SparkSession, data_dir: str, year: int = 2021,
 
     path = out_dir or f"{new_run_dir(spark, 'report-export')}/departments_above_mean"
     d = HiringData(spark, data_dir)
-    write_csv(R.departments_above_mean(d.employees, d.departments, year), path)
-    return read_csv(spark, path)
+    report = R.departments_above_mean(d.employees, d.departments, year)
+    write_csv(report, path)
+    return read_csv(spark, path, report.schema)

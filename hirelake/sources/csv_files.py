@@ -8,14 +8,19 @@ with inner quotes doubled, a null is an empty field and an empty string is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-CSV_QUOTING = {"quote": '"', "escape": '"'}
+CSV_QUOTING = {"quote": '"', "escape": '"', "header": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# No text is read as null but an empty field without quotes.
+NO_TEXT = "\x01"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.options(header=True, **CSV_QUOTING).mode("errorifexists").csv(path)
+    df.write.options(**CSV_QUOTING, nullValue="", emptyValue='""').mode("errorifexists").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header line, inferring column types."""
-    return spark.read.options(header=True, inferSchema=True, **CSV_QUOTING).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files with a header line; without a schema, column types are inferred."""
+    reader = spark.read.options(**CSV_QUOTING, multiLine=True, nullValue=NO_TEXT, emptyValue="")
+    return (reader.schema(schema) if schema else reader.options(inferSchema=True)).csv(path)

@@ -2,7 +2,7 @@
 
 A body is parsed once into a VARIANT. An array body yields its elements at
 positions 0, 1, ...; any other JSON value is a single element at position 0.
-A null body, text that is not JSON, or JSON followed by stray text, is an
+A null body, text that is not JSON, or JSON followed by anything else, is an
 invalid body and yields no elements. Redeliveries of a request are identical
 rows, so each request_id is decoded once.
 """
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_JSON_SPACE = r"\A[ \t\n\r]+|[ \t\n\r]+\z"
-_JSON_SCALAR = r"\A(-?[0-9][0-9.eE+-]*|true|false|null)\z"
+_ARRAY = r"\A[ \t\n\r]*\["
+# Numbers of this many digits may not fit a VARIANT's integers.
+_LONG_NUMBER = r"[0-9]{19}"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -30,25 +31,31 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Adds ``valid_body`` and ``elements`` (ARRAY<VARIANT>, null for an invalid body)."""
-    trimmed = F.regexp_replace(F.col("body"), _JSON_SPACE, "")
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    doc = F.try_parse_json(F.col("body"))
-    whole = (F.when(first == "[", last == "]")
-             .when(first == "{", last == "}")
-             .when(first == '"', (last == '"') & (F.length(trimmed) >= 2))
-             .otherwise(trimmed.rlike(_JSON_SCALAR)))
-    valid = F.coalesce(doc.isNotNull() & whole, F.lit(False))
-    elements = F.when(valid, F.when(first == "[", F.try_variant_get(doc, "$", "array<variant>"))
-                      .otherwise(F.array(doc)))
-    return requests.withColumn("valid_body", valid).withColumn("elements", elements).drop("body")
+    """Adds ``valid_body`` and ``elements``, null for an invalid body: each element's
+    ``value`` (VARIANT) and, where the body has numbers too long for one, its ``text``.
+
+    The parser stops at the end of the first document. A body is one document only
+    if it is the one element of an array and also a value that another key can follow.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    followed = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit(',"end":0}')))
+    valid = F.coalesce((F.size(alone) == 1) & F.try_variant_get(followed, "$.end", "int").isNotNull(), F.lit(False))
+    is_array = F.col("body").rlike(_ARRAY)
+    values = F.when(is_array, F.try_variant_get(F.get("alone", F.lit(0)), "$", "array<variant>")).otherwise(F.col("alone"))
+    listed = F.when(is_array, F.col("body")).otherwise(F.concat(F.lit("["), "body", F.lit("]")))
+    texts = F.when(F.col("body").rlike(_LONG_NUMBER), F.from_json(listed, "array<string>"))
+    return (requests.withColumns({"valid_body": valid, "alone": alone})
+            .withColumns({"value": values, "text": F.coalesce(texts, F.array().cast("array<string>"))})
+            .withColumn("elements", F.when(F.col("valid_body"), F.arrays_zip("value", "text")))
+            .drop("body", "alone", "value", "text"))
 
 
 def request_elements(parsed: DataFrame) -> DataFrame:
     """One row per element of a valid body: pos, element, is_object and the object's keys."""
     exploded = (parsed.where("valid_body")
                 .select("request_id", "table_name", *(["received_at"] if "received_at" in parsed.columns else []),
-                        F.posexplode("elements").alias("pos", "element")))
+                        F.posexplode("elements").alias("pos", "e"))
+                .select("*", F.col("e.value").alias("element"), F.col("e.text").alias("element_text")).drop("e"))
     as_map = F.try_variant_get(F.col("element"), "$", "map<string,variant>")
     return (exploded.withColumn("pos", F.col("pos").cast("int"))
             .withColumn("keys", F.sort_array(F.map_keys(as_map)))

@@ -1,11 +1,10 @@
 """Streaming monitor of rejected records per hour of arrival.
 
-Redeliveries are dropped with ``dropDuplicatesWithinWatermark`` on request_id
-(state is kept only for the lateness allowed), records are validated by their
-table's rules in one stateless pass, and rejects are counted per one-hour
-tumbling window of ``received_at`` and error. The count runs in complete mode,
-so a late request still lands in its own window; the state holds one row per
-window and error, not per request.
+Redeliveries are dropped by request_id, however late they come; records are
+validated by their table's rules in one stateless pass, and rejects are counted per
+one-hour tumbling window of ``received_at`` and error. The count runs in complete
+mode, so a late request still lands in its own window. The state holds the ids of
+all requests seen, without their bodies, and one row per window and error.
 """
 
 from __future__ import annotations
@@ -18,13 +17,9 @@ from hirelake.operators.validation import validate_any
 from hirelake.sources.requests import parse_bodies, request_elements
 from hirelake.streaming.batches import latest_batch_dir
 
-# How long a redelivery may trail the first delivery and still be recognised.
-REDELIVERY_HORIZON = "30 days"
 
-
-def rejects_per_hour(requests_stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    first_deliveries = (requests_stream.withWatermark("received_at", horizon)
-                        .dropDuplicatesWithinWatermark(["request_id"]))
+def rejects_per_hour(requests_stream: DataFrame) -> DataFrame:
+    first_deliveries = requests_stream.dropDuplicates(["request_id"])
     rejects = validate_any(request_elements(parse_bodies(first_deliveries))).where(F.col("error").isNotNull())
     return (rejects.groupBy(F.window("received_at", "1 hour").alias("w"), "error")
             .agg(F.count(F.lit(1)).alias("rejects"))

@@ -20,7 +20,7 @@ FIELDS = {
     "jobs": [("id", "int"), ("job", "text")],
 }
 NAME = re.compile(r"^\S+\s\S+$")
-WHEN = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z", re.IGNORECASE)
+WHEN = re.compile(r"[0-9]{4}-[0-9]{1,2}-(?:[0-9]{1,2}| [0-9])T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z", re.IGNORECASE)
 
 
 def _no_constants(name):

@@ -122,8 +122,9 @@ def test_forecast_is_a_least_squares_line(spark, data_dir, rows):
             series[r["department_id"]][t] += 1
     got = {r["department_id"]: r for r in reports.forecast_quarterly_hires(spark, data_dir).collect()}
     assert set(got) == set(series)
+    last = max(t for counts in series.values() for t in counts)
     for dep, counts in series.items():
-        ts = list(range(min(counts), max(counts) + 1))
+        ts = list(range(min(counts), last + 1))
         ys = [counts.get(t, 0) for t in ts]
         if len(ts) > 1:
             slope, intercept = np.polyfit(ts, ys, 1)

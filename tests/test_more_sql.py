@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck, sort_rows
+from sql_compare import duck, sort_rows
 from hirelake.plans import ingest, profiles, profiles_sql, snapshots, snapshots_sql
 
 CASES = {
