@@ -55,8 +55,9 @@ def mark_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     Texts are equal when identical after lower-casing A-Z; a null text is empty.
     Added columns: ``keep_id`` (largest key of the group), ``group_size``,
     ``kept`` and ``text_sha256`` of the folded text; input columns of these names
-    are replaced. Of rows that also share their key one is kept. Rows with a null
-    key count in the group and stay only if the whole group has no key.
+    are replaced. Rows that share text and key stay or go together: nothing tells them
+    apart when a task runs again. Rows with a null key count in the group and stay only
+    if all of it has none.
 
     The filter has 64 cells a row up to 2^30 cells (128 MB broadcast). Beyond
     about 16 million rows it fills up: more rows are shuffled, none is missed.
@@ -66,8 +67,7 @@ def mark_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     wanted = max(1, docs.count()) * CELLS_PER_ROW
     segments = 2 ** math.ceil(math.log2(max(1, min(wanted, MAX_FILTER_CELLS) / SEGMENT_CELLS)))
     # Texts equal under A-Z folding are also equal in lower case, which is cheaper to make.
-    rows = docs.select(F.struct(*columns).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"),
-                       F.monotonically_increasing_id().alias("tag"))
+    rows = docs.select(F.struct(*columns).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     rows = rows.withColumn("hash", F.xxhash64(F.lower("body")))
     repeated = repeated_cells(rows.select("hash"), segments)
     tested = (rows.withColumn("segment", F.pmod("hash", F.lit(segments)))
@@ -79,12 +79,11 @@ def mark_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     alone = tested.where(~F.col("maybe")).select(
         "row", own_key.alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), digest.alias("text_sha256"))
-    suspects = tested.where("maybe").select("row", "tag", digest.alias("text_sha256"))
+    suspects = tested.where("maybe").select("row", digest.alias("text_sha256"))
     groups = suspects.groupBy("text_sha256").agg(
-        F.count("*").alias("group_size"), F.max(F.struct(own_key.alias("id"), "tag")).alias("last"))
+        F.count("*").alias("group_size"), F.max(own_key).alias("keep_id"))
     grouped = suspects.join(groups, "text_sha256").select(
-        "row", F.col("last.id").alias("keep_id"), "group_size",
-        (F.col("tag") == F.col("last.tag")).alias("kept"), "text_sha256")
+        "row", "keep_id", "group_size", own_key.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return alone.unionByName(grouped).select("row.*", *added)
 
 

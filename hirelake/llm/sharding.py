@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.tables import documents
+from hirelake.llm.tables import documents, kept
 from hirelake.plans.jobs import job
 
 SHARD_BYTES = 64 * 2 ** 20
@@ -64,6 +64,8 @@ def assign_shards(rows: DataFrame, key: str, row_bytes: Column, limit: int = SHA
         F.struct(*columns).alias("row"), F.coalesce(row_bytes, F.lit(0)).cast("long").alias("row_bytes"),
         F.xxhash64(key).alias("key_hash"), F.xxhash64(F.monotonically_increasing_id()).alias("row_hash"),
         F.lit("").alias("prefix"))
+    # Written once: a row keeps its hash when a task runs again or a later round reads it.
+    pending = kept(pending, "shard-rows")
     total = pending.agg(F.sum("row_bytes")).first()[0] or 0
     # A few bits more than evenly filled shards need, so that one pass nearly always suffices.
     width = min(24, 3 + math.ceil(math.log2(1 + total / limit)))
