@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import mmap
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -31,6 +32,8 @@ from hirelake.session import checkpoint_root
 LEXICON_WORDS = 32_768
 WORDS_AT_ONCE = 200_000       # distinct words that a task holds in a cache or a count
 HEADER = struct.Struct("<4I")
+# Letters, numbers and white space up to U+024F, for a pattern's character sets.
+LATIN = {r"\p{L}": "a-zA-ZªµºÀ-ÖØ-öø-ɏ", r"\p{N}": "0-9²³¹¼½¾", r"\s": "\t-\r \u0085\u00a0"}
 
 
 class WordTokenizer:
@@ -46,8 +49,10 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        # White space as the vocabulary's own pattern language has it.
-        self.words_of = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
+        pattern = split["pattern"]["Regex"]
+        for name, characters in LATIN.items():
+            pattern = pattern.replace(name, characters)
+        self.words_of = re.compile(pattern).findall
         self.beyond_latin = regex.compile(r"[^\x00-\u024F]").search
         self.bytes = byte_characters()
         self.characters = {b: c for c, b in self.bytes.items()}
@@ -196,6 +201,18 @@ def share_file(spark: SparkSession, data: bytes) -> str:
     return name
 
 
+class KnownWords(dict):
+    """Token ids by word, looked up in the lexicon or merged when first asked for."""
+
+    def __init__(self, tokenizer: WordTokenizer, words: Lexicon):
+        super().__init__()
+        self.tokenizer, self.lexicon = tokenizer, words
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = ids = self.lexicon.find(word) or self.tokenizer.merge(word)
+        return ids
+
+
 class WordCodec:
     """Encodes and decodes text columns with a vocabulary and a lexicon made for ``docs``."""
 
@@ -206,13 +223,12 @@ class WordCodec:
 
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokenizer, lexicon, known = WordTokenizer(tokenizer_path), Lexicon.mapped(SparkFiles.get(name)), {}
+            tokenizer = WordTokenizer(tokenizer_path)
+            known = KnownWords(tokenizer, Lexicon.mapped(SparkFiles.get(name)))
 
             def ids_of(text: str) -> list[int]:
                 out = []
                 for words in tokenizer.words(text):
-                    for word in set(words).difference(known):
-                        known[word] = lexicon.find(word) or tokenizer.merge(word)
                     out.extend(chain.from_iterable(map(known.__getitem__, words)))
                 if len(known) > WORDS_AT_ONCE:
                     known.clear()
