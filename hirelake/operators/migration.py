@@ -119,10 +119,10 @@ def field_failures(lines: DataFrame, spec: TableSpec) -> DataFrame:
             .select(F.lit(spec.name).alias("table_name"), "c.column_name", "c.present", "c.failed"))
 
 
-def file_inventory(lines: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per file of ``lines``: arrival time, non-empty lines, and how many were loaded or
+def file_inventory(classified: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per file of ``lines``, by default the classified ones: arrival time, non-empty lines, and how many were loaded or
     quarantined. A file of empty lines counts 0."""
-    files = lines.groupBy("table_name", "file_path").agg(F.min("landed_at").alias("landed_at"))
+    files = (classified if lines is None else lines).groupBy("table_name", "file_path").agg(F.min("landed_at").alias("landed_at"))
     counts = classified.groupBy("table_name", "file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("loaded"),

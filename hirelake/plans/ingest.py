@@ -97,22 +97,23 @@ def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = data.insert_requests.groupBy("request_id").agg(F.min("received_at").alias("arrived"))
     log = read_table(spark, data_dir, "request_processing")
     finished = log.groupBy("request_id").agg(F.min("processed_at").alias("finished"))
-    wait = (F.unix_micros("finished") - F.unix_micros("arrived")) / 1e6
+    # Whole microseconds, so that sums are exact in any order.
+    wait = F.unix_micros("finished") - F.unix_micros("arrived")
     return (arrived.join(finished, "request_id", "left").withColumn("wait", wait)
             .groupBy(F.date_trunc("hour", "arrived").alias("hour")).agg(
                 F.count(F.lit(1)).alias("requests"), F.count_if(F.col("wait").isNull()).alias("unfinished"),
-                F.avg("wait").alias("mean_wait"), F.median("wait").alias("median_wait"),
-                F.max("wait").alias("max_wait")))
+                (F.sum("wait") / F.count("wait") / 1e6).alias("mean_wait"),
+                (F.median("wait") / 1e6).alias("median_wait"), (F.max("wait") / 1e6).alias("max_wait")))
 
 
 INGEST_LAG_BY_HOUR_SQL = """
 WITH arrived AS (SELECT request_id, min(received_at) AS arrived FROM insert_requests GROUP BY request_id),
      finished AS (SELECT request_id, min(processed_at) AS finished FROM request_processing GROUP BY request_id),
-     waits AS (SELECT date_trunc('hour', arrived) AS hour,
-                      (epoch_us(finished) - epoch_us(arrived)) / 1e6 AS wait
+     waits AS (SELECT CAST(date_trunc('hour', arrived) AS TIMESTAMP) AS hour,
+                      epoch_us(finished) - epoch_us(arrived) AS wait
                FROM arrived LEFT JOIN finished USING (request_id))
 SELECT hour, count(*) AS requests, count(*) - count(wait) AS unfinished,
-       avg(wait) AS mean_wait, median(wait) AS median_wait, max(wait) AS max_wait
+       sum(wait) / count(wait) / 1e6 AS mean_wait, median(wait) / 1e6 AS median_wait, max(wait) / 1e6 AS max_wait
 FROM waits GROUP BY hour
 """
 

@@ -60,7 +60,7 @@ def migration_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def history_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.file_inventory(_lines(spark, data_dir), _classified_all(spark, data_dir)).select(
+    return M.file_inventory(_classified_all(spark, data_dir), _lines(spark, data_dir)).select(
         "file_path", "table_name", "landed_at", "lines", "loaded", "quarantined")
 
 

@@ -163,4 +163,5 @@ def report_csv_export(spark: SparkSession, data_dir: str, year: int = 2021,
     d = HiringData(spark, data_dir)
     report = R.departments_above_mean(d.employees, d.departments, year)
     write_csv(report, path)
-    return read_csv(spark, path, report.schema)
+    counted = report.columns[-1]
+    return read_csv(spark, path, report.withColumn(counted, report[counted].cast("int")).schema)

@@ -58,7 +58,7 @@ def test_long_keys_and_files_of_empty_lines(spark):
     classified = migration.classify_lines(rows, DEPARTMENTS)
     assert [r["reason"] for r in classified.orderBy("line_no").collect()] == ["key_out_of_range", None, "bad_key"]
     files = {r["file_path"]: (r["lines"], r["loaded"], r["quarantined"])
-             for r in migration.file_inventory(rows, classified).collect()}
+             for r in migration.file_inventory(classified, rows).collect()}
     assert files == {"a.csv": (3, 1, 2), "b.csv": (0, 0, 0)}
     failed = {r["column_name"]: r["failed"] for r in migration.field_failures(rows, DEPARTMENTS).collect()}
     assert failed["id"] == 1
