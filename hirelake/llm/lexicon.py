@@ -53,7 +53,7 @@ class WordTokenizer:
         for name, characters in LATIN.items():
             pattern = pattern.replace(name, characters)
         self.words_of = re.compile(pattern).findall
-        self.beyond_latin = regex.compile(r"[^\x00-\u024F]").search
+        self.beyond_latin = re.compile(r"[^\x00-\u024F]").search
         self.bytes = byte_characters()
         self.characters = {b: c for c, b in self.bytes.items()}
 
@@ -63,21 +63,23 @@ class WordTokenizer:
         for part in self.split_special(text):
             if part in self.special:
                 yield [part]
-            elif part.isascii():
-                yield self.words_of(part.lower())
+                continue
+            # Up to U+024F nothing composes, so lower case is all that cleaning changes.
+            lower = part.lower()
+            if lower.isascii() or not self.beyond_latin(lower):
+                yield self.words_of(lower)
             else:
+                # Which characters are letters there depends on the library's Unicode version.
                 part = self.tokenizer.normalizer.normalize_str(part)
-                if self.beyond_latin(part):
-                    # Which characters are letters there depends on the library's Unicode version.
-                    found = self.tokenizer.pre_tokenizer.pre_tokenize_str(part)
-                    yield [bytes(self.bytes[c] for c in word).decode() for word, _ in found]
-                else:
-                    yield self.words_of(part)
+                found = self.tokenizer.pre_tokenizer.pre_tokenize_str(part)
+                yield [bytes(self.bytes[c] for c in word).decode() for word, _ in found]
 
     def merge(self, word: str) -> tuple[int, ...]:
         if word in self.special:
             return (self.special[word],)
-        return tuple(t.id for t in self.tokenizer.model.tokenize("".join(self.characters[b] for b in word.encode())))
+        if not (word.isascii() and word.isprintable()):           # such words stand for themselves
+            word = "".join(self.characters[b] for b in word.encode())
+        return tuple(t.id for t in self.tokenizer.model.tokenize(word))
 
     def tokens(self) -> dict[int, str]:
         return {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}

@@ -173,3 +173,12 @@ def test_main_texts_of_pages(spark):
     got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "T1\nx y\nz", 2: "T2\nw", 3: "A & B\none two three", 4: "", 5: ""}
+
+
+def test_every_kind_of_character_is_encoded_as_the_tokenizers_library_does():
+    tokenizer = lexicon.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [f"A{chr(c)}b {chr(c)}" for c in range(0x250)]
+    texts += ["", "K Å ẞ", "é İ ΟΔΟΣ", "中文 　ب x", "IT'S 12 \x1c\x85\xa0 no", "a<|endoftext|>B"]
+    for text in texts:
+        ids = [i for words in tokenizer.words(text) for word in words for i in tokenizer.merge(word)]
+        assert ids == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
