@@ -85,10 +85,21 @@ def verified_links(batches: Iterator[pd.DataFrame], size: int, min_cosine: float
         yield links(rest)
 
 
-def sample_pivots(distinct: DataFrame, n: int, size: int) -> np.ndarray:
-    """``n`` of the vectors by the order of their hash, at most MAX_PIVOTS."""
-    rows = distinct.orderBy(F.xxhash64("node"), "node").limit(n).select("vector").toPandas()
-    return matrix(rows["vector"], size)
+def sample_pivots(distinct: DataFrame, n: int, size: int, min_cosine: float) -> np.ndarray:
+    """Up to ``n`` of the vectors by the order of their hash, none close to another.
+
+    A large group of close vectors would else supply many pivots, and chance would pick
+    each member's nearest among them. Vectors on two sides of a third that both link
+    with count as close, so such a group has a pivot or two in common.
+    """
+    rows = distinct.orderBy(F.xxhash64("node"), "node").limit(min(MAX_PIVOTS, 4 * n)).select("vector").toPandas()
+    sample, limit = matrix(rows["vector"], size), max(0.5, 2 * min_cosine ** 2 - 1)
+    apart, chosen = np.ones(len(sample), bool), []
+    for i in range(len(sample)):
+        if apart[i] and len(chosen) < n:
+            chosen.append(i)
+            apart[i + 1:] &= sample[i + 1:] @ sample[i] < limit
+    return sample[chosen]
 
 
 def link_near_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding",
@@ -103,7 +114,8 @@ def link_near_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embe
     zeros. Rows with a null key count as links but name no component. Other columns
     are not read.
 
-    The pivots are a sample of 2 * sqrt(rows) vectors, at most 16,384. No pair below
+    The pivots are a sample of up to 2 * sqrt(rows) vectors, at most 16,384, that are not
+    close to each other. If all vectors are close to a few, all are compared. No pair below
     ``min_cosine`` is linked. Pairs just above it are missed when they share fewer
     than two of their nearest pivots; the tests hold recall above 0.9.
     """
@@ -114,7 +126,9 @@ def link_near_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embe
     distinct = kept(rows.where("vector is not null").groupBy("vector").agg(
         F.min("id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
     n, size = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    pivots = sample_pivots(distinct, min(MAX_PIVOTS, max(16, 2 * math.isqrt(n))), size or 1)
+    pivots = sample_pivots(distinct, min(MAX_PIVOTS, max(16, 2 * math.isqrt(n))), size or 1, min_cosine)
+    if len(pivots) <= nearest:
+        pivots = pivots[:1]  # all vectors would share all pivots: one list does
     nearest = min(nearest, len(pivots))
 
     @F.pandas_udf("array<int>")

@@ -142,6 +142,20 @@ def test_near_vectors_have_high_recall(spark):
     assert got[703]["component_id"] == 5
 
 
+def test_links_inside_a_large_group_of_close_vectors(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 32))
+    vectors[:500] = vectors[0] + rng.normal(size=(500, 32)) * 0.15 * np.linalg.norm(vectors[0]) / 32 ** 0.5
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for n in (500, 1500):  # the group alone, and as a third of the rows
+        got = {r["vec_id"]: r["n_links"] for r in pivot_index.link_near_vectors(table.where(F.col("vec_id") < n)).collect()}
+        unit = vectors[:n] / np.linalg.norm(vectors[:n], axis=1, keepdims=True)
+        true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+        found = np.array([got[i] for i in range(n)])
+        assert true.sum() > 200_000 and (found <= true).all() and found.sum() >= 0.9 * true.sum()
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark):
     insults = ["grumblefink", "snotwort", "dunderclod"]
     rows = [(i, prose(60) + (f" {random.choice(insults)} {random.choice(insults)}s" if i % 4 == 0 else ""), int(i % 4 == 0))
