@@ -3,8 +3,9 @@
 A wrapper is a union-free regular expression over a page's tags and texts. It starts
 as one page and is aligned with further pages of the host: texts that differ become
 slots, and where tags differ the surplus becomes a repeated or an optional group. The
-container in which most slots lie holds the host's articles; the main text of every
-page is what its blocks in that container say, without menus, notices and the like.
+innermost container around nearly all text of the slots holds the host's articles; the
+main text of every page is what its blocks in that container and the containers within
+say, without menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from hirelake.plans.jobs import job
 
 SAMPLE_PAGES = 8              # pages of a host that its wrapper is inferred from
+HEADLINE = 60                 # characters of a text that count when containers are compared
+NEARLY_ALL = 0.98             # share of a host's variable text that its article container holds
 TEXT = "#text"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -107,7 +110,7 @@ def tokens_of(page: str) -> list[tuple[str, str]]:
     out, last = [], None
     for path, tag, said in blocks_of(page):
         if path != last:
-            out.append(("/".join(path), ""))
+            out.append(("/" + "/".join(path), ""))
             last = path
         out.append((tag, ""))
         out.append((TEXT, said))
@@ -166,8 +169,7 @@ def resolve(wrapper: list, tokens: list, i: int, j: int, out: list) -> tuple[int
     return in_wrapper, j
 
 
-def infer_wrapper(pages: list[str]) -> list:
-    streams = [tokens_of(p) for p in pages]
+def infer_wrapper(streams: list[list]) -> list:
     streams = [s for s in streams if s]
     wrapper = streams[0] if streams else []
     for stream in streams[1:]:
@@ -175,18 +177,31 @@ def infer_wrapper(pages: list[str]) -> list:
     return wrapper
 
 
-def article_container(wrapper: list) -> str:
-    """The path of containers whose slots hold a host's articles: an article or main
-    element if there is one, else the container with most slots."""
-    slots, path = Counter(), ""
-    flat = [x for item in wrapper for x in (((s, item.repeated) for s in item.items) if isinstance(item, Group)
-                                            else ((item, False),))]
-    for (kind, said), repeated in flat:
-        if "." in kind or "/" in kind or kind in ("article", "main", "html", "div", "section"):
-            path = kind
-        elif kind == TEXT:
-            slots[path] += 1 + 4 * repeated + (said is None)
-    return max(sorted(slots), key=lambda p: (own_article(p) is not None, slots[p]), default="")
+def article_container(pages: list[str]) -> str | None:
+    """The path of containers that holds the articles of pages of one host: an article
+    or main element if there is one, else the innermost container around nearly all
+    text that fills the wrapper's slots. Pages without differences count in full."""
+    streams = [tokens_of(p) for p in pages]
+    fixed = {item[1] for item in infer_wrapper(streams) if isinstance(item, tuple) and item[0] == TEXT}
+    said_in, slots_in = Counter(), Counter()
+    for stream in streams:
+        path = ""
+        for kind, said in stream:
+            if kind.startswith("/"):
+                path = kind[1:]
+            elif kind == TEXT:
+                weight = min(len(said), HEADLINE)  # long paragraphs must not outweigh a headline
+                said_in[path] += weight
+                slots_in[path] += weight * (said not in fixed)
+    within = Counter()
+    for path, n in (slots_in if any(slots_in.values()) else said_in).items():
+        parts = path.split("/") if path else []
+        for depth in range(len(parts) + 1):
+            within["/".join(parts[:depth])] += n
+    if articles := [p for p in within if own_article(p) == p]:
+        return max(sorted(articles), key=within.get)
+    return max((p for p in sorted(within) if within[p] >= NEARLY_ALL * within[""]),
+               key=lambda p: len(p.split("/")) if p else 0, default=None)
 
 
 def own_article(path: str) -> str | None:
@@ -203,13 +218,11 @@ def main_text(page: str | None, container: str | None) -> str:
     """The blocks of the page in its host's article container, one to a line. A page
     without that container is read by its own: wrappers come from a sample."""
     blocks = [("/".join(path), said) for path, _, said in blocks_of(page or "")]
-    home = own_article(container or "") or container or ""
-    inside = [said for path, said in blocks if home and (path + "/").startswith(home + "/")]
-    if not inside and blocks:
-        own = article_container(tokens_of(page))
-        home = own_article(own) or own
-        inside = [said for path, said in blocks if (path + "/").startswith(home + "/") or not home]
-    return "\n".join(inside)
+
+    def inside(home: str | None) -> list[str]:
+        return [said for path, said in blocks if home == "" or home and (path + "/").startswith(home + "/")]
+
+    return "\n".join(inside(container) or (inside(article_container([page])) if blocks else []))
 
 
 def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
@@ -229,14 +242,14 @@ def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Dat
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
         samples = list(dict.fromkeys(rows.sort_values("page_id")["html"]))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "container": article_container(infer_wrapper(samples))})
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "container": [article_container(samples)]})
 
     wrappers = (pages.select("page_id", "html").join(picked, "page_id").where("html is not null")
                 .groupBy("host").applyInPandas(infer, "host string, container string"))
     extract = F.pandas_udf(lambda page, container: pd.Series(map(main_text, page, container), dtype=str), "string")
     return (pages.select(F.struct(*columns).alias("row"), host.alias("host"), F.coalesce("html", F.lit("")).alias("page"))
             .join(wrappers, "host", "left")
-            .select("row", extract("page", F.coalesce("container", F.lit(""))).alias("text")).select("row.*", "text"))
+            .select("row", extract("page", "container").alias("text")).select("row.*", "text"))
 
 
 @job

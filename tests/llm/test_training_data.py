@@ -189,6 +189,19 @@ def test_main_texts_of_pages(spark):
     assert got == {1: "T1\nx y\nz", 2: "T2\nw", 3: "A & B\none two three", 4: "", 5: ""}
 
 
+def test_articles_with_lists_tables_and_nested_containers():
+    def page(n):
+        items = "".join(f"<li>item {n}{i}</li>" for i in range(6))
+        cells = "".join(f"<tr><td>cell {n}{i}</td></tr>" for i in range(30))
+        return (f"<body><div class='page'><div class='top'>Our site</div><div class='story'><div class='intro'>intro {n}</div>"
+                f"<div class='content'><p>one {n}</p><p>two {n}</p><ul>{items}</ul><table>{cells}</table><p>end {n}</p></div></div></div>")
+    pages = [page(n) for n in "abc"]
+    container = wrappers.article_container(pages)
+    for n, text in zip("abc", (wrappers.main_text(p, container) for p in pages)):
+        assert text.split("\n") == [f"intro {n}", f"one {n}", f"two {n}", *(f"item {n}{i}" for i in range(6)),
+                                    *(f"cell {n}{i}" for i in range(30)), f"end {n}"]
+
+
 def test_every_kind_of_character_is_encoded_as_the_tokenizers_library_does():
     tokenizer = lexicon.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [f"A{chr(c)}b {chr(c)}" for c in range(0x250)]
