@@ -201,13 +201,14 @@ class PassageIndex:
         """The single strings of stretches that the first round could not decide:
         hash, document and row of the suffix array, sorted by hash and document."""
         texts, place, rows, firsts, which = self.suffixes(table)
-        undecided = rows.iloc[firsts[flags == 2]] if len(firsts) else rows
-        wanted = set(zip(undecided["doc"], undecided["place"]))
         rows["row"] = np.arange(len(rows))
-        # Later documents of the batch with the same stretch are decided by the first.
+        # Later documents of the batch with the same stretch are decided by the first one;
+        # the first document needs the answers wherever the stretch occurs in it.
+        doc = rows["doc"].to_numpy()
+        in_first = place[doc] == place[doc[firsts[which]]]
         found = []
-        undecided = rows.iloc[undecided.index][["doc", "place", "row"]]
-        for piece in slices(texts) if wanted else ():
+        undecided = rows.loc[(flags[which] == 2) & in_first, ["doc", "place", "row"]]
+        for piece in slices(texts) if len(undecided) else ():
             own = piece.stretches().merge(undecided, on=["doc", "place"])
             n = own["strings"].to_numpy()
             offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)

@@ -63,9 +63,9 @@ def test_shards_fit_their_limit(spark, empty):
     assert sharding.assign_shards(empty, "doc_id", F.lit(1)).count() == 0
 
 
-def test_repeated_passages(docs, empty):
-    seen, got = {}, {r["doc_id"]: r for r in suffix_dedup.remove_repeated_passages(docs, 4000).collect()}
-    for i, text in enumerate((t or "").encode() for t in TEXTS):
+def check_passages(table, texts, batch_bytes):
+    seen, got = {}, {r["doc_id"]: r for r in suffix_dedup.remove_repeated_passages(table, batch_bytes).collect()}
+    for i, text in enumerate((t or "").encode() for t in texts):
         gone = np.zeros(len(text), bool)
         for p in range(len(text) - 49):
             if seen.setdefault(text[p:p + 50], i) < i:
@@ -73,9 +73,22 @@ def test_repeated_passages(docs, empty):
         left = np.frombuffer(text, np.uint8)[~gone].tobytes()
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(text), gone.sum())
         assert got[i]["kept_sha256"] == hashlib.sha256(left).hexdigest()
+
+
+def test_repeated_passages(docs, empty):
+    check_passages(docs, TEXTS, 4000)
     assert suffix_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_that_occur_twice_in_a_document(spark):
+    texts = []
+    for n in range(50, 90):
+        passage = prose(30)[:n]
+        texts += [f"{prose(9)}{passage}{prose(9)}", f"{(twice := f'{prose(9)}<{passage}>{prose(9)}')} {prose(20)} {twice}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    check_passages(rows, texts, 4000)
+
+
 def test_packing_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_documents(docs.coalesce(1), path, size=128, with_ids=True).collect()
