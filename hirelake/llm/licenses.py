@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -87,6 +87,9 @@ def n_grams(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + n]) for n in range(1, MAX_N + 1) for i in range(len(words) - n + 1)}
 
 
+LEGAL = frozenset(g for t in [*OTHER_NOTICES, *sum(TEMPLATES.values(), [])] for g in n_grams(words_of(t)))
+
+
 @dataclass
 class LicenseModel:
     """Weights of the n-grams for each family; the margin of ordinary text is its bias."""
@@ -94,7 +97,6 @@ class LicenseModel:
     weights: dict[str, np.ndarray]
     bias: np.ndarray
     temperature: float = 1.0
-    telling: frozenset[str] = field(default_factory=frozenset)
 
     def probabilities(self, grams: set[str]) -> np.ndarray:
         score = self.bias + sum((self.weights[g] for g in grams if g in self.weights), np.zeros(len(self.bias)))
@@ -123,37 +125,40 @@ def fit_licenses(background: list[str], copies: int = 24, steps: int = 400, seed
     out to choose the temperature that gives its labels the best likelihood."""
     rng = np.random.default_rng(seed)
     ordinary = [w for w in map(words_of, background) if w]
-    common = {w for words in ordinary for w in words}
-    fillers = sorted(common)[:5000]
+    fillers = sorted({w for words in ordinary for w in words})[:5000]
     samples = [(0, words) for words in ordinary]
     for label, texts in enumerate([OTHER_NOTICES, *TEMPLATES.values()], start=1):
         samples += [(label, v) for t in texts for v in variants(t, copies, rng, fillers)]
-    # Only words that ordinary text lacks can tell a licence; other paragraphs are never scored.
-    telling = {w for label, words in samples if label for w in words if len(w) > 1} - common
-    grams = [sorted(g for g in n_grams(words) if not telling.isdisjoint(g.split())) for _, words in samples]
-    index = {g: i for i, g in enumerate(sorted({g for gs in grams for g in gs}))}
+    # The features are all n-grams of licence wording, whatever words ordinary text has.
+    index = {g: i for i, g in enumerate(sorted(LEGAL))}
+    grams = [sorted(LEGAL & n_grams(words)) for _, words in samples]
     y = np.array([label for label, _ in samples])
     row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     column = np.array([index[g] for gs in grams for g in gs], dtype=int)
+    rows, row_starts = np.unique(row, return_index=True)
+    by_column = np.argsort(column, kind="stable")
+    columns, column_starts = np.unique(column[by_column], return_index=True)
     held_out = rng.random(len(y)) < 0.2
-    share = np.where(held_out, 0, 1 / np.bincount(y, minlength=len(FAMILIES))[y]) / len(FAMILIES)
+    # Half of the weight is on ordinary text, which most paragraphs are.
+    families = np.where(y == 0, 1, len(FAMILIES) - 1)
+    share = np.where(held_out, 0, 0.5 / np.bincount(y, minlength=len(FAMILIES))[y] / families)
     w, bias = np.zeros((len(index), len(FAMILIES))), np.zeros(len(FAMILIES))
 
     def scores() -> np.ndarray:
         out = np.zeros((len(y), len(FAMILIES)))
-        np.add.at(out, row, w[column])
+        out[rows] = np.add.reduceat(w[column], row_starts)
         return out + bias
 
     for _ in range(steps):
         error = (softmax(scores()) - np.eye(len(FAMILIES))[y]) * share[:, None]
         gradient = np.zeros_like(w)
-        np.add.at(gradient, column, error[row])
+        gradient[columns] = np.add.reduceat(error[row[by_column]], column_starts)
         w -= 2.0 * (gradient + 1e-5 * w)
         bias -= 2.0 * error.sum(axis=0)
     final, own = scores(), np.flatnonzero(held_out)
     loss = {t: -np.log(softmax(final[own] / t)[np.arange(len(own)), y[own]] + 1e-12).sum()
             for t in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0)}
-    return LicenseModel({g: w[i] for g, i in index.items()}, bias, min(loss, key=loss.get), frozenset(telling))
+    return LicenseModel({g: w[i] for g, i in index.items()}, bias, min(loss, key=loss.get))
 
 
 def overlap(grams: set[str], family: str) -> float:
@@ -179,10 +184,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         def of(text: str) -> list[dict]:
             found = []
             for at, paragraph in enumerate(text.split("\n")):
-                words = words_of(paragraph)
-                if model.telling.isdisjoint(words):
+                grams = n_grams(words_of(paragraph))
+                if LEGAL.isdisjoint(grams):
                     continue
-                grams = n_grams(words)
                 chance = model.probabilities(grams)
                 best = int(np.argmax(chance))
                 if best == 0:
@@ -203,7 +207,7 @@ def train_on(docs: DataFrame, n_documents: int = BACKGROUND_DOCUMENTS) -> Licens
     hash of their id; paragraphs that share three words in a row with a template are left out."""
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_documents)
     texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
-    legal = {g for t in [*OTHER_NOTICES, *sum(TEMPLATES.values(), [])] for g in n_grams(words_of(t)) if g.count(" ") == 2}
+    legal = {g for g in LEGAL if g.count(" ") == 2}
     paragraphs = sorted({p for r in texts.collect() for p in (r["text"] or "").split("\n")})
     return fit_licenses([p for p in paragraphs if legal.isdisjoint(n_grams(words_of(p)))])
 

@@ -189,6 +189,15 @@ def test_license_families(spark):
     assert got == {(1, 1, "MIT", True), (1, 3, "Apache-2.0", True)}
 
 
+def test_licenses_are_found_when_ordinary_text_has_their_words(spark):
+    ordinary = ["The driver is licensed.", "A license to fish.", "MIT is in Boston.", "She has rights.", "All seats are reserved.",
+                "He was under the bridge."]
+    model = licenses.fit_licenses([f"{prose(6)} {random.choice(ordinary)}" for _ in range(200)])
+    text = "\n".join(["Licensed under the MIT license.", "All rights reserved.", *ordinary])
+    got = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).collect()
+    assert {(r["paragraph"], r["license"]) for r in got} == {(0, "MIT"), (1, "unknown")}
+
+
 def test_main_texts_of_pages(spark):
     def page(title, *paragraphs):
         return (f"<html><head><title>t</title></head><body><div id='menu'>Home</div><div class='content'><h1>{title}</h1>"
