@@ -185,7 +185,8 @@ def frequent_words(docs: DataFrame, tokenizer_path: str, n: int) -> list[str]:
                 if len(seen) > WORDS_AT_ONCE:
                     yield counts()
                     seen.clear()
-        yield counts()
+        if seen:                                  # a frame without rows has no column of text
+            yield counts()
 
     counted = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]

@@ -12,6 +12,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -41,23 +42,38 @@ def byte_characters() -> dict[str, int]:
 class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary file in the tokenizers format.
 
-    Special tokens written out in a text become their ids, as that library does.
+    Special tokens written out in a text become their ids, as that library does, or
+    are plain text without ``special``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
         import tiktoken
 
+        self.path, self.special = path, special
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         to_byte = byte_characters()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()
-                 if token not in special}
+                 if token not in added}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
-                                          mergeable_ranks=ranks, special_tokens=special)
+                                          mergeable_ranks=ranks, special_tokens=added)
+
+    @cached_property
+    def patient(self):
+        """A slower tokenizer of the same vocabulary that takes any text."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = not self.special
+        return tokenizer
 
     def ids(self, text: str) -> np.ndarray:
-        return np.asarray(self.encoding.encode(text, allowed_special="all"), dtype="<u4")
+        try:
+            found = self.encoding.encode(text, allowed_special="all" if self.special else set(), disallowed_special=())
+        except ValueError:      # the split pattern backtracks too far in very long white space
+            found = self.patient.encode(text, add_special_tokens=False).ids
+        return np.asarray(found, dtype="<u4")
 
 
 class OpenBins:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import string
+import zlib
 
 import numpy as np
 import pytest
@@ -231,3 +232,24 @@ def test_every_kind_of_character_is_encoded_as_the_tokenizers_library_does():
     for text in texts:
         ids = [i for words in tokenizer.words(text) for word in words for i in tokenizer.merge(word)]
         assert ids == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, with_ids=True)
+    library = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        own = sorted((r for r in rows.where(F.col("doc_id") == i).collect()), key=lambda r: r["piece"])
+        ids = [x for r in own for x in r["ids"]]
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, 0]
+        assert all(r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in own)
+
+
+def test_codec_for_empty_tables_and_partitions(docs, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for table, n in ((empty, 0), (docs.where("doc_id = 1").repartition(4), 1)):
+        codec = lexicon.WordCodec(table, path, 50)
+        assert [len(r["ids"]) for r in table.select(codec.encode(F.col("text")).alias("ids")).collect()] == [2] * n
