@@ -31,6 +31,9 @@ TOKENS_AT_ONCE = 1 << 20      # what a task holds in arrays at a time
 PAIRS_IN_MEMORY = 1 << 20     # most frequent id pairs that every task gets; the rest are joined
 B_BITS = 32                   # an id pair is one number: A's id, then B's in so many bits
 
+# Neither tokenizer joins a space to what is before it.
+WORD_START = re.compile(r"(?<=\S)(?= )")
+
 RANGE = "row long, doc_id string, range int, text string, first long, size long"
 # Open fragments have their place in `range`; runs of whole groups have none there, and `at` orders them.
 FRAGMENT = ("row long, doc_id string, range int, at long, sound boolean, broken boolean, head_a array<int>, head_b array<int>, "
@@ -43,19 +46,17 @@ def text_ranges(text: str, size: int = RANGE_CHARS, reach: int = CONTEXT_CHARS)
     """Cut a text into ranges of about ``size`` characters: a part of the text, and the
     first byte and the number of bytes of the range in it.
 
-    The part reaches from the last space before the range to the first one after it, since
-    neither tokenizer joins a space to what is before it. Where no word ends within
-    ``reach``, the range ends with its part instead.
+    The part reaches from the last word's start before the range to the first one after it,
+    so that it has the tokens of the whole text. Where no word starts within ``reach``,
+    the range ends with its part instead.
     """
-    word_end = re.compile(r"(?<=\S) ")
-
     def last_space(at: int) -> int:
-        ends = [m.start() for m in word_end.finditer(text, max(0, at - reach), at + 1)]
+        ends = [m.start() for m in WORD_START.finditer(text, max(0, at - reach), at + 1)]
         return ends[-1] if ends else -1
 
     start = begin = 0
     while start < len(text):
-        found = word_end.search(text, start + size)
+        found = WORD_START.search(text, start + size)
         stop = end = found.start() if found else len(text)
         next_begin = end
         if found and end <= start + size + reach and (space := last_space(start + size)) > begin:
@@ -77,16 +78,17 @@ class TokenPair:
         self.bytes_a = [b"" if i in special else encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
+        if any(b" " in t.lstrip(b" ") for t in self.bytes_b):
+            raise ValueError(f"{piece_model_path} has pieces of several words, so texts can't be cut between words")
         self.length_a, self.length_b = (np.array([len(t) for t in own]) for own in (self.bytes_a, self.bytes_b))
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
         """Both token sequences of a text that begins with a space, which B adds itself,
         and whether each of them gives back the text's bytes."""
-        a, b = self.a.ids(text), np.array(self.b.encode(text[1:]), dtype=np.int64)
-        want = text.encode()
-        sound = (b"".join(map(self.bytes_a.__getitem__, a.tolist())) == want
-                 and b"".join(map(self.bytes_b.__getitem__, b.tolist())) == want)
-        return a.astype(np.int64), b, sound
+        want, a, b = text.encode(), self.a.ids(text), self.b.encode(text[1:])
+        # A's tokens are pieces of the text's own bytes, so their length tells.
+        sound = self.length_a[a].sum() == len(want) and b"".join(map(self.bytes_b.__getitem__, b)) == want
+        return a.astype(np.int32), np.array(b, np.int32), bool(sound)
 
 
 @dataclass
@@ -107,7 +109,7 @@ class Fragment:
         return Fragment(True, self.head, right.tail), joined
 
 
-NONE = np.zeros(0, np.int64)
+NONE = np.zeros(0, np.int32)
 
 
 def fragment_of(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray
@@ -190,14 +192,17 @@ class Groups:
     def __init__(self, runs: pd.DataFrame, length_a: np.ndarray, length_b: np.ndarray):
         self.n_a, self.n_b = (runs[c].map(len).to_numpy(np.int64) for c in "ab")
         self.a, self.b = (np.concatenate([NONE, *runs[c]]).astype(np.int64) for c in "ab")
-        self.ends_a, self.ends_b = np.cumsum(length_a[self.a]), np.cumsum(length_b[self.b])
-        self.common = np.intersect1d(self.ends_a, self.ends_b, assume_unique=True)
-        self.run_of_a = np.repeat(np.arange(len(runs)), self.n_a)
+        ends_a, ends_b = np.cumsum(length_a[self.a]), np.cumsum(length_b[self.b])
+        marks = np.zeros((2, ends_a[-1] + 1 if len(ends_a) else 0), bool)
+        marks[0, ends_a] = marks[1, ends_b] = True
+        in_a, in_b = marks[:, marks.any(axis=0)]
         # Between two neighbouring ends of either kind one token of A and one of B overlap.
-        ends = np.union1d(self.ends_a, self.ends_b)
-        of_a = np.searchsorted(self.ends_a, ends)
-        self.links = self.a[of_a] << B_BITS | self.b[np.searchsorted(self.ends_b, ends)]
-        self.run_of_link = self.run_of_a[of_a]
+        of_a, of_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
+        self.links = self.a[of_a] << B_BITS | self.b[of_b]
+        self.run_of_link = np.repeat(np.arange(len(runs)), self.n_a)[of_a]
+        self.closes = in_a & in_b
+        group = np.cumsum(self.closes) - self.closes
+        self.group_a, self.group_b = group[in_a], group[in_b]
 
     def per_run(self, run: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         out = np.zeros(len(self.n_a), np.int64)
@@ -205,16 +210,17 @@ class Groups:
         return out
 
     def n_groups(self) -> np.ndarray:
-        return self.per_run(self.run_of_a[np.searchsorted(self.ends_a, self.common)])
+        return self.per_run(self.run_of_link[self.closes])
 
     def texts(self, signs: np.ndarray) -> list[str]:
         """Each run's groups as ``a1,a2|b1;a3|b2,b3``. ``signs`` holds the numbers of all
         ids followed by a comma, a bar and a semicolon, one row for each."""
-        group_a, group_b = np.searchsorted(self.common, self.ends_a), np.searchsorted(self.common, self.ends_b)
+        in_a, in_b = (np.bincount(g, minlength=self.closes.sum()) for g in (self.group_a, self.group_b))
         out = np.empty(len(self.a) + len(self.b), object)
-        last = [np.diff(g, append=-1) != 0 for g in (group_a, group_b)]
-        out[np.arange(len(group_a)) + np.searchsorted(group_b, group_a)] = signs[last[0].astype(int), self.a]
-        out[np.arange(len(group_b)) + np.searchsorted(group_a, group_b, "right")] = signs[last[1] * 2, self.b]
+        last_a, last_b = (np.diff(g, append=-1) != 0 for g in (self.group_a, self.group_b))
+        # A's tokens of a group come after B's of earlier groups, B's after A's of the same one.
+        out[np.arange(len(self.a)) + (np.cumsum(in_b) - in_b)[self.group_a]] = signs[last_a.astype(int), self.a]
+        out[np.arange(len(self.b)) + np.cumsum(in_a)[self.group_b]] = signs[last_b * 2, self.b]
         stops = np.cumsum(self.n_a + self.n_b)
         return ["".join(out[start:stop].tolist())[:-1] for start, stop in zip(stops - self.n_a - self.n_b, stops)]
 
