@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ RANGE = "row long, doc_id string, range int, text string, first long, size long"
 FRAGMENT = ("row long, doc_id string, range int, at long, sound boolean, broken boolean, head_a array<int>, head_b array<int>, "
             "tail_a array<int>, tail_b array<int>, a array<int>, b array<int>")
 FRAGMENT_COLUMNS = [c.split()[0] for c in FRAGMENT.split(", ")]
+ARRAYS = FRAGMENT_COLUMNS[6:]
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -123,18 +125,19 @@ def fragment_of(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.nda
     return Fragment(True, head, tail), whole
 
 
-def tokenised(batches: Iterator[pd.DataFrame], paths: tuple[str, str]) -> Iterator[pd.DataFrame]:
+def fragments_of_texts(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     """A run of groups for each whole text, a fragment with its groups for each range of a long one."""
     pair = TokenPair(*paths)
+    nothing = [NONE] * len(ARRAYS)
 
     def row(r) -> tuple:
         text = r.text or ""
         if r.range < 0:
             a, b, sound = pair.encode(" " + text) if text else (NONE, NONE, False)
-            return (r.row, r.doc_id, None, 0, sound, None, None, None, None, None, *((a, b) if sound else (NONE, NONE)))
+            return (r.row, r.doc_id, None, 0, sound, None, *nothing[:4], *((a, b) if sound else nothing[:2]))
         a, b, sound = pair.encode(text)
         if not sound:
-            return (r.row, r.doc_id, r.range, 0, False, False, NONE, NONE, NONE, NONE, NONE, NONE)
+            return (r.row, r.doc_id, r.range, 0, False, False, *nothing)
         inside = []
         for ids, lengths in ((a, pair.length_a), (b, pair.length_b)):
             ends = np.cumsum(lengths[ids])
@@ -144,28 +147,27 @@ def tokenised(batches: Iterator[pd.DataFrame], paths: tuple[str, str]) -> Iterat
         return (r.row, r.doc_id, r.range, 2 * r.range + 1, True, ends.broken, *ends.head, *ends.tail, *whole)
 
     for batch in batches:
-        for at in range(0, len(batch), 128):
-            rows = [row(r) for r in batch.iloc[at:at + 128].itertuples()]
-            yield fragments_frame(rows)
-
-
-def fragments_frame(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=FRAGMENT_COLUMNS)
-    return out.astype({"range": "Int32", "broken": "boolean"})
+        texts = batch.to_pandas()
+        for at in range(0, len(texts), 128):
+            *plain, = zip(*(row(r) for r in texts.iloc[at:at + 128].itertuples()))
+            lists = (pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate(own)))
+                     for own in plain[-len(ARRAYS):])
+            kinds = pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_()
+            yield pa.RecordBatch.from_arrays([*map(pa.array, plain, kinds), *lists], FRAGMENT_COLUMNS)
 
 
 def composed(ranges: pd.DataFrame) -> pd.DataFrame:
     """Neighbouring fragments of one text as one, and a run for each group that closes."""
     ranges = ranges.sort_values("range")
-    first, total, runs = ranges.iloc[0], None, []
+    first, total, rows = ranges.iloc[0], None, []
     for r in ranges.itertuples():
         own = Fragment(r.broken, (r.head_a, r.head_b), (r.tail_a, r.tail_b))
         total, closed = total.then(own) if total else (own, None)
         if closed:
-            runs.append((r.row, r.doc_id, None, r.at - 1, True, None, None, None, None, None, *closed))
-    place = first["range"] // FAN_IN
-    return fragments_frame([*runs, (first["row"], first["doc_id"], place, first["at"], bool(ranges["sound"].all()),
-                                    total.broken, *total.head, *total.tail, None, None)])
+            rows.append((r.row, r.doc_id, None, r.at - 1, True, None, *[NONE] * 4, *closed))
+    rows.append((first["row"], first["doc_id"], first["range"] // FAN_IN, first["at"], bool(ranges["sound"].all()), total.broken,
+                 *total.head, *total.tail, NONE, NONE))
+    return pd.DataFrame(rows, columns=FRAGMENT_COLUMNS).astype({"range": "Int32", "broken": "boolean"})
 
 
 def join_ranges(fragments: DataFrame) -> DataFrame:
@@ -260,7 +262,7 @@ class Alignment:
         short = texts.where(~is_long).select("row", "doc_id", F.lit(-1).alias("range"), "text",
                                              *(F.lit(0).cast("long").alias(c) for c in ("first", "size")))
         ranges = texts.where(is_long).mapInPandas(cut, RANGE).repartition("row", "range")
-        tokens = kept(short.union(ranges).mapInPandas(lambda batches: tokenised(batches, paths), FRAGMENT), "aligned-tokens")
+        tokens = kept(short.union(ranges).mapInArrow(lambda batches: fragments_of_texts(batches, paths), FRAGMENT), "aligned-tokens")
         whole = tokens.where("range is null").select("row", "doc_id", "at", "a", "b")
         joined = kept(join_ranges(tokens.where("range is not null")), "aligned-ranges")
         self.runs = whole.withColumn("whole", F.lit(True)).union(joined.withColumn("whole", F.lit(False)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.pivot_index import matrix
+from hirelake.llm.tables import kept
 from hirelake.plans.jobs import job
 
 BLOCK_NUMBERS = 1 << 22       # components in a block at most: 32 MB in double precision
@@ -92,9 +93,10 @@ def nearest_vectors(table: DataFrame, is_query, k: int, key: str = "vec_id", vec
     """
     sound = (F.exists("vector", lambda x: x != 0)
              & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
-    rows = (table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query"))
-            .where("id is not null and vector is not null").where(sound)
-            .groupBy("id").agg(F.max(F.struct("vector", "is_query")).alias("row")).select("id", "row.*"))
+    rows = kept(table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query"))
+                .where("id is not null and vector is not null").where(sound)
+                .groupBy("id").agg(F.max(F.struct("vector", "is_query")).alias("row")).select("id", "row.*"),
+                "searched-vectors")
     n, n_queries, size = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
     # Blocks hold a bounded number of components, and there are enough pairs of them for all cores.
     block = max(1, block_numbers // (size or 1))
