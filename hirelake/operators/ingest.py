@@ -14,10 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.conflicts import failure_message, resolve_conflicts
+from hirelake.functions.integers import in_int_range
+from hirelake.functions.json_text import with_error
+from hirelake.operators.conflicts import failure_message, ids_in_tables, resolve_conflicts
 from hirelake.operators.validation import check_columns, record_fields
 from hirelake.sources.requests import distinct_requests, parse_bodies
 from hirelake.specs import BATCH_OK, INVALID_REQUEST, SPECS, TableSpec
@@ -60,11 +62,19 @@ class IngestPlan:
         return (self.all_validated().where(F.col("error").isNotNull())
                 .select("request_id", "table_name", "pos", "field", "error", "record"))
 
+    def accepted(self) -> DataFrame:
+        accepted = self.decisions.where("accepted").select("request_id")
+        return self.all_validated().where(F.col("error").isNull()).join(accepted, "request_id", "left_semi")
+
+    def sources(self) -> DataFrame:
+        """For each inserted row the request and the position in it that it came from."""
+        return self.accepted().select(
+            "table_name", F.col("id_value").cast("bigint").alias("id"), F.lit("request").alias("source"),
+            F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("int").alias("line_no"), "request_id", "pos")
+
     def inserted(self, table: str) -> DataFrame:
         spec = SPECS[table]
-        accepted = self.decisions.where("accepted").select("request_id")
-        return (self.all_validated().where((F.col("table_name") == table) & F.col("error").isNull())
-                .join(accepted, "request_id", "left_semi")
+        return (self.accepted().where(F.col("table_name") == table)
                 .select(*[F.col(f"v_{c.name}").cast(c.dtype).alias(c.name) for c in spec.columns]))
 
     def outcomes(self) -> DataFrame:
@@ -90,22 +100,53 @@ class IngestPlan:
             F.when(valid_body, F.col("elements") - F.col("objects"))
              .otherwise(zero).cast("bigint").alias("skipped"))
 
-
     def responses(self) -> DataFrame:
-        """Per request, the status and JSON body a caller receives: the message
-        and, for a processed request, its rejected records in input order (a
-        failed request reports only its message). A request's rejects are
-        bounded by its own size."""
-        failed = (self.rejects().groupBy("request_id")
-                  .agg(F.sort_array(F.collect_list(F.struct("pos", "error", "record"))).alias("failed")))
-        out = self.outcomes().join(failed, "request_id", "left")
-        listed = F.transform(F.coalesce(F.col("failed"), F.array().cast("array<struct<pos:int,error:string,record:string>>")),
-                             lambda x: F.struct(x["pos"].alias("pos"), x["error"].alias("error"),
-                                                F.parse_json(x["record"]).alias("record")))
-        body = F.when(F.col("status") == 200,
-                      F.to_json(F.struct(F.col("message"), listed.alias("failed_transactions"))))
-        return out.select("request_id", "table_name", "status",
-                          F.coalesce(body, F.to_json(F.struct("message"))).alias("body"))
+        """What each caller receives: request_id, status_code, JSON ``body`` and ``failed_positions``.
+
+        A processed request lists its rejected records in input order, each as sent with
+        its error added; a failed or invalid one only has its message. A request's rejects
+        are bounded by its own size."""
+        failed = self.rejects().select("request_id", F.struct("pos", with_error("record", "error").alias("record")).alias("failed"))
+        failed = failed.groupBy("request_id").agg(F.sort_array(F.collect_list("failed")).alias("failed"))
+        listed = F.when(F.col("status") == 200, F.col("failed"))
+        message = F.to_json(F.struct("message"))
+        records = F.coalesce(F.array_join(listed["record"], ","), F.lit(""))
+        body = F.when(F.col("status") == 200, F.concat(F.left(message, F.length(message) - 1), F.lit(',"failed_transactions":['),
+                                                       records, F.lit("]}"))).otherwise(message)
+        return self.outcomes().join(failed, "request_id", "left").select(
+            "request_id", F.col("status").alias("status_code"), body.alias("body"),
+            F.coalesce(listed["pos"], F.array().cast("array<int>")).alias("failed_positions"))
+
+    def failure_causes(self, tables: dict[str, DataFrame]) -> DataFrame:
+        """Why each failed request failed: one row per valid record at fault and cause.
+
+        ``unfit_value``: the record doesn't fit its columns. ``repeated_in_request``: another
+        valid record of the request has its id. ``taken``: the id was in the table when the
+        request's turn came; ``taken_by`` is the accepted request that had inserted it, or
+        null if ``tables``, the rows before any request, held it. Only the accepted
+        requests' ids matter for that, so one join after all decisions finds them.
+        """
+        key_value = F.col("id_value")
+        # A boolean is held as 0 or 1, numbers that don't fit their column are not.
+        boolean = F.array_contains("violations", "id") & in_int_range(key_value)
+        digits = F.regexp_replace(F.from_json("record", "map<string,string>", {"mode": "PERMISSIVE"})["id"], r"\A-0+\z", "0")
+        valid = self.all_validated().where(F.col("error").isNull()).select(
+            "request_id", "table_name", "pos", "violations", F.when(~F.coalesce(boolean, F.lit(False)), key_value).alias("id_value"),
+            # Beyond 38 digits only the text tells ids apart.
+            F.when(key_value.isNull(), digits).otherwise(F.when(~boolean, key_value.cast("string"))).alias("id_text"))
+        decided = self.decisions.select("request_id", "accepted")
+        faulty = valid.join(decided.where("not accepted"), "request_id", "left_semi")
+        unfit = faulty.where(F.size("violations") > 0).withColumn("cause", F.lit("unfit_value"))
+        same_id = Window.partitionBy("request_id", "id_text")          # no larger than the request
+        repeated = (faulty.where("id_text is not null").withColumn("n", F.count("*").over(same_id)).where("n > 1").drop("n")
+                    .withColumn("cause", F.lit("repeated_in_request")))
+        keys = ["table_name", "id_value"]
+        before = ids_in_tables(faulty, existing_ids(tables)).distinct().withColumn("taken_by", F.lit(None).cast("long"))
+        inserted = valid.join(decided.where("accepted"), "request_id", "left_semi").select(*keys, F.col("request_id").alias("taken_by"))
+        taken = (faulty.join(before.unionByName(inserted), keys)
+                 .where(F.col("taken_by").isNull() | (F.col("taken_by") < F.col("request_id"))).withColumn("cause", F.lit("taken")))
+        return (unfit.unionByName(repeated).unionByName(taken, allowMissingColumns=True)
+                .select("request_id", "table_name", "pos", "cause", F.col("id_value").try_cast("bigint").alias("id"), "taken_by"))
 
 
 def existing_ids(tables: dict[str, DataFrame]) -> DataFrame:
@@ -141,13 +182,15 @@ def load_plan(spark, work_dir: str) -> IngestPlan:
     return IngestPlan(spark.read.parquet(f"{work_dir}/records"), spark.read.parquet(f"{work_dir}/decisions"))
 
 
-def run_ingest(warehouse, requests: DataFrame, work_dir: str, tables: list[str] | None = None) -> IngestPlan:
+def run_ingest(warehouse, requests: DataFrame, work_dir: str, tables: list[str] | None = None,
+               trace: bool = False) -> IngestPlan:
     """Apply requests to the warehouse: append accepted records, rejects and outcomes.
 
     The checked records and decisions are committed under ``work_dir`` before
     anything is appended. Running again with the same ``work_dir`` after a
     failure resumes: the committed decisions are reused and only rows whose
-    keys are still missing are appended.
+    keys are still missing are appended. ``trace`` also notes the record each
+    row came from, in the table ``sources``.
     """
     from hirelake.streaming.batches import append_saved, committed_work
 
@@ -160,6 +203,8 @@ def run_ingest(warehouse, requests: DataFrame, work_dir: str, tables: list[str]
     plan = load_plan(spark, work)
     for t in tables:
         append_saved(warehouse, t, plan.inserted(t), [SPECS[t].key], replayed)
+    if trace:
+        append_saved(warehouse, "sources", plan.sources(), ["table_name", "id"], replayed)
     append_saved(warehouse, "rejects", plan.rejects(), ["request_id", "pos"], replayed)
     append_saved(warehouse, "outcomes", plan.outcomes(), ["request_id"], replayed)
     return plan

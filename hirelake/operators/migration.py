@@ -130,14 +130,22 @@ def file_inventory(classified: DataFrame, lines: DataFrame | None = None) -> Dat
     return files.join(counts, ["table_name", "file_path"], "left").na.fill(0, ["lines", "loaded", "quarantined"])
 
 
-def run_migration(warehouse, lines: DataFrame, spec: TableSpec, work_dir: str | None = None) -> DataFrame:
+def line_sources(classified: DataFrame, spec: TableSpec) -> DataFrame:
+    """For each loaded row the history line it came from."""
+    return classified.where(F.col("reason").isNull()).select(
+        "table_name", F.col(spec.key).cast("bigint").alias("id"), F.lit("history").alias("source"), "file_path", "line_no",
+        F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("pos"))
+
+
+def run_migration(warehouse, lines: DataFrame, spec: TableSpec, work_dir: str | None = None, trace: bool = False) -> DataFrame:
     """Load the lines of files not loaded before into ``spec``'s table.
 
     Creates the target, quarantine and file log tables if absent. The lines
     are parsed once and classified against the ids the target holds, and the
     classification is committed under ``work_dir`` before the appends. Running
     again with the same ``work_dir`` after a failure resumes from it and
-    appends only what is missing. Returns the per-file inventory of the run.
+    appends only what is missing. ``trace`` also notes the line each row came from, in the
+    table ``sources``. Returns the per-file inventory of the run.
     """
     import uuid
 
@@ -158,6 +166,8 @@ def run_migration(warehouse, lines: DataFrame, spec: TableSpec, work_dir: str |
     work, replayed = committed_work(spark, work_dir, 0, classify)
     classified = spark.read.parquet(f"{work}/classified")
     append_saved(warehouse, spec.name, kept_rows(classified, spec), [spec.key], replayed)
+    if trace:
+        append_saved(warehouse, "sources", line_sources(classified, spec), ["table_name", "id"], replayed)
     append_saved(warehouse, "quarantine", quarantined(classified), ["file_path", "line_no"], replayed)
     inventory = file_inventory(classified)
     append_saved(warehouse, "loaded_files", inventory, ["file_path"], replayed)

@@ -61,13 +61,13 @@ def backup(spark: SparkSession, rows: DataFrame, root: str, table: str,
     return name, path
 
 
-def conform(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
+def conform(snapshot: DataFrame, spec: TableSpec, keep: tuple[F.Column, ...] = ()) -> DataFrame:
     """Cast snapshot columns by name to the table's types.
 
     A text ``datetime`` is read as ``yyyy-MM-dd``, ``T`` or space, ``HH:mm:ss``
     and an optional fraction of up to six digits; other text becomes null.
     Integer columns are kept as BIGINT here so out-of-range values can be seen
-    by :func:`snapshot_problems` before they are narrowed.
+    by :func:`snapshot_problems` before they are narrowed. ``keep`` adds columns.
     """
     cols = []
     fields = {f.name: f.dataType for f in snapshot.schema}
@@ -79,7 +79,7 @@ def conform(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
             cols.append(src.cast("bigint").alias(c.name))
         else:
             cols.append(src.cast(c.dtype).alias(c.name))
-    return snapshot.select(*cols)
+    return snapshot.select(*cols, *keep)
 
 
 def row_problems(spec: TableSpec) -> F.Column:
@@ -127,6 +127,36 @@ def restore(warehouse, spec: TableSpec, snapshot: DataFrame | None) -> DataFrame
 
 # ---------------------------------------------------------------- snapshot catalogs
 
+def taken_at(snapshot: F.Column) -> F.Column:
+    """The time in a snapshot's name, null for another name."""
+    return F.try_to_timestamp(F.regexp_extract(snapshot, r"_backup_([0-9T-]+)\z", 1), F.lit("yyyy-MM-dd'T'HH-mm-ss"))
+
+
+def record_history(backup_rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every version of every record with the time it held, from all snapshots of a table.
+
+    A version is a distinct row. It holds from the first of successive snapshots that have
+    it (``valid_from``) until the next snapshot without it (``valid_to``, null if there is
+    none yet); one that returns later has another row. A version's snapshots are gathered
+    in one aggregation, whose groups are no larger than the number of snapshots.
+    """
+    rows = conform(backup_rows, spec, keep=(taken_at(F.col("snapshot_name")).alias("at"),)).where("at is not null")
+    times = (backup_rows.select(taken_at(F.col("snapshot_name")).alias("at")).agg(F.array_sort(F.collect_set("at")).alias("times")))
+    versions = rows.groupBy(*spec.column_names).agg(F.array_sort(F.collect_set("at")).alias("held"))
+
+    def neighbour(step: int):
+        return lambda at: F.get("times", F.array_position("times", at).cast("int") - 1 + step)
+
+    def not_held(at: F.Column) -> F.Column:
+        return at.isNull() | ~F.coalesce(F.array_contains("held", at), F.lit(False))
+
+    before, after = neighbour(-1), neighbour(1)
+    firsts = F.filter("held", lambda at: not_held(before(at)))
+    ends = F.transform(F.filter("held", lambda at: not_held(after(at))), after)
+    runs = F.explode(F.arrays_zip(firsts.alias("valid_from"), ends.alias("valid_to")))
+    return (versions.withColumn("times", times.scalar()).select(*spec.column_names, runs.alias("run"))
+            .select(*(F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns), "run.valid_from", "run.valid_to"))
+
 def snapshot_catalog(backup_rows: DataFrame) -> DataFrame:
     """One row per snapshot name: table, time taken (UTC), rows, distinct ids."""
     name = F.col("snapshot_name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans.jobs import job
 from hirelake.operators import reports as R
-from hirelake.operators.ingest import plan_ingest, record_checks, run_ingest
+from hirelake.operators.ingest import IngestPlan, plan_ingest, record_checks, run_ingest
 from hirelake.operators.validation import column_violations as _violations
 from hirelake.operators.validation import key_conflicts, validate_all, validate_elements
 from hirelake.session import new_run_dir
@@ -75,19 +75,31 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(d, name) for name in SPECS}
 
 
+def _plan(spark: SparkSession, data_dir: str) -> IngestPlan:
+    return plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir), new_run_dir(spark, "ingest-plan"))
+
+
 @job
 def resolve_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request with a valid body commits under one-at-a-time processing."""
-    plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir),
-                       new_run_dir(spark, "ingest-plan"))
-    return plan.decisions.select("request_id", "table_name", "accepted")
+    return _plan(spark, data_dir).decisions.select("request_id", "table_name", "accepted")
 
 
 @job
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_ingest(HiringData(spark, data_dir).insert_requests, _tables(spark, data_dir),
-                       new_run_dir(spark, "ingest-plan"))
-    return plan.outcomes()
+    return _plan(spark, data_dir).outcomes()
+
+
+@job
+def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status code and JSON body that the caller of each request receives."""
+    return _plan(spark, data_dir).responses()
+
+
+@job
+def request_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records at fault in each failed request, and which request had taken their ids."""
+    return _plan(spark, data_dir).failure_causes(_tables(spark, data_dir))
 
 
 @job

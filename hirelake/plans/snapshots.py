@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.plans.jobs import job
 from hirelake.operators import reports as R
 from hirelake.operators import snapshots as S
+from hirelake.operators.recovery import recover
 from hirelake.session import new_run_dir
 from hirelake.sources.tables import HiringData
 from hirelake.specs import EMPLOYEES, SPECS
@@ -95,6 +96,20 @@ def validate_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_health(HiringData(spark, data_dir).employee_backups, EMPLOYEES)
 
 
+@job
+def employee_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every employee record in the backups, with the time it held."""
+    return S.record_history(HiringData(spark, data_dir).employee_backups, EMPLOYEES)
+
+
+@job
+def recover_employees(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The employees table after its loss: the newest restorable backup and the requests since."""
+    data = HiringData(spark, data_dir)
+    wh = warehouse or Warehouse(spark, new_run_dir(spark, "recover-employees"))
+    return recover(wh, EMPLOYEES, data.employee_backups, data.insert_requests)
+
+
 @job
 def snapshot_diff(spark: SparkSession, data_dir: str, older: str = DEFAULT_DIFF_OLDER,
                   newer: str = DEFAULT_DIFF_NEWER) -> DataFrame:

@@ -50,6 +50,26 @@ FROM per_row p LEFT JOIN repeats r USING (snapshot_name)
 """
 
 
+# Successive snapshots that have a version differ from its own count of them by a constant.
+EMPLOYEE_RECORD_HISTORY_SQL = f"""
+WITH snapshots AS (
+  SELECT snapshot_name, strptime(regexp_extract(snapshot_name, '_backup_([0-9T-]+)$', 1), '%Y-%m-%dT%H-%M-%S') AS taken_at,
+         row_number() OVER (ORDER BY taken_at) AS n
+  FROM (SELECT DISTINCT snapshot_name FROM employee_backups)
+), versions AS (
+  SELECT DISTINCT id, name, {SNAPSHOT_TIME} AS hired, department_id, job_id, n
+  FROM employee_backups JOIN snapshots USING (snapshot_name)
+), runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY id, name, hired, department_id, job_id ORDER BY n) AS run FROM versions
+), spans AS (
+  SELECT id, name, hired, department_id, job_id, min(n) AS first, max(n) AS last FROM runs
+  GROUP BY id, name, hired, department_id, job_id, run
+)
+SELECT id, name, hired AS datetime, department_id, job_id, f.taken_at AS valid_from, t.taken_at AS valid_to
+FROM spans JOIN snapshots f ON f.n = first LEFT JOIN snapshots t ON t.n = last + 1
+"""
+
+
 def _diff(older: str, newer: str) -> str:
     return f"""
 WITH o AS ({older}), n AS ({newer}),

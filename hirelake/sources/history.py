@@ -15,7 +15,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LINE_COLUMNS = ["table_name", "file_path", "line_no", "line", "landed_at"]
+from hirelake.streaming.batches import path_exists
+
+LINES = "table_name string, file_path string, line_no int, line string, landed_at timestamp"
 
 
 def with_file_metadata(text: DataFrame) -> DataFrame:
@@ -51,7 +53,10 @@ def number_lines(lines: DataFrame, root: str) -> DataFrame:
 
 
 def read_landed_lines(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Every line of the CSV files under ``root/landing[/table]``, numbered (batch read)."""
+    """Every line of the CSV files under ``root/landing[/table]``, numbered (batch read);
+    none if that folder doesn't exist yet."""
     path = f"{root.rstrip('/')}/landing" + (f"/{table}" if table else "")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LINES)
     text = spark.read.option("recursiveFileLookup", "true").text(path)
     return number_lines(with_file_metadata(text), root)

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.json_text import element_texts
+
 _ARRAY = r"\A[ \t\n\r]*\["
-# Numbers of this many digits may not fit a VARIANT's integers.
-_LONG_NUMBER = r"[0-9]{19}"
+# Numbers of this many digits, or with an exponent, may lose some in a VARIANT.
+_INEXACT_NUMBER = r"[0-9.]{17}|[0-9][eE]"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -32,7 +34,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Adds ``valid_body`` and ``elements``, null for an invalid body: each element's
-    ``value`` (VARIANT) and, where the body has numbers too long for one, its ``text``.
+    ``value`` (VARIANT) and, where the body has numbers that one may not hold exactly, its
+    ``text`` as sent.
 
     The parser stops at the end of the first document. A body is one document only
     if it is the one element of an array and also a value that another key can follow.
@@ -43,7 +46,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     is_array = F.col("body").rlike(_ARRAY)
     values = F.when(is_array, F.try_variant_get(F.get("alone", F.lit(0)), "$", "array<variant>")).otherwise(F.col("alone"))
     listed = F.when(is_array, F.col("body")).otherwise(F.concat(F.lit("["), "body", F.lit("]")))
-    texts = F.when(F.col("body").rlike(_LONG_NUMBER), F.from_json(listed, "array<string>"))
+    texts = element_texts(F.when(F.col("body").rlike(_INEXACT_NUMBER), listed))
     return (requests.withColumns({"valid_body": valid, "alone": alone})
             .withColumns({"value": values, "text": F.coalesce(texts, F.array().cast("array<string>"))})
             .withColumn("elements", F.when(F.col("valid_body"), F.arrays_zip("value", "text")))

@@ -22,19 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITTED = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = file_system(spark, path)
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -44,8 +44,8 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = file_system(spark, path)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -63,11 +63,11 @@ def committed_work(spark: SparkSession, root: str, batch_id: int,
     """
     batch_dir = f"{root.rstrip('/')}/batch={batch_id}"
     marker = f"{batch_dir}/{COMMITTED}"
-    if _exists(spark, marker):
-        return _read_text(spark, marker), True
+    if path_exists(spark, marker):
+        return read_text(spark, marker), True
     attempt = f"{batch_dir}/attempt={uuid.uuid4().hex}"
     compute(attempt)
-    _write_text(spark, marker, attempt)
+    write_text(spark, marker, attempt)
     return attempt, False
 
 
@@ -81,18 +81,18 @@ def saved_batch(spark: SparkSession, root: str, batch_id: int,
     """
     batch_dir = f"{root.rstrip('/')}/batch={batch_id}"
     marker = f"{batch_dir}/{COMMITTED}"
-    replayed = _exists(spark, marker)
+    replayed = path_exists(spark, marker)
     if replayed:
-        attempt = _read_text(spark, marker)
-        names = _read_text(spark, f"{attempt}/_NAMES").split(",")
+        attempt = read_text(spark, marker)
+        names = read_text(spark, f"{attempt}/_NAMES").split(",")
     else:
         attempt = f"{batch_dir}/attempt={uuid.uuid4().hex}"
         frames = compute(f"{attempt}/_work")
         for name, df in frames.items():
             df.write.parquet(f"{attempt}/{name}")
         names = list(frames)
-        _write_text(spark, f"{attempt}/_NAMES", ",".join(names))
-        _write_text(spark, marker, attempt)
+        write_text(spark, f"{attempt}/_NAMES", ",".join(names))
+        write_text(spark, marker, attempt)
     return {name: spark.read.parquet(f"{attempt}/{name}") for name in names}, replayed
 
 
@@ -108,9 +108,9 @@ def append_saved(warehouse, table: str, rows: DataFrame, keys: list[str], replay
 
 def latest_batch_dir(spark: SparkSession, root: str) -> str | None:
     """Folder of the committed attempt with the highest batch id under ``root``."""
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return None
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     best = None
     for status in fs.listStatus(p):
         name = status.getPath().getName()
@@ -119,4 +119,4 @@ def latest_batch_dir(spark: SparkSession, root: str) -> str | None:
             best = n if best is None or n > best else best
     if best is None:
         return None
-    return _read_text(spark, f"{root.rstrip('/')}/batch={best}/{COMMITTED}")
+    return read_text(spark, f"{root.rstrip('/')}/batch={best}/{COMMITTED}")

@@ -21,6 +21,7 @@ LOG_TABLES = {
                  "inserted BIGINT, rejected BIGINT, skipped BIGINT"),
     "quarantine": ("table_name STRING, file_path STRING, line_no INT, reason STRING, line STRING, "
                    "landed_at TIMESTAMP"),
+    "sources": ("table_name STRING, id BIGINT, source STRING, file_path STRING, line_no INT, request_id BIGINT, pos INT"),
     "loaded_files": ("table_name STRING, file_path STRING, landed_at TIMESTAMP, lines BIGINT, "
                      "loaded BIGINT, quarantined BIGINT"),
 }
@@ -35,6 +36,15 @@ class Warehouse:
         self.database = database or f"hiring_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, folder: str | None = None) -> Warehouse:
+        """The lasting warehouse ``name`` under ``folder``, by default the session's
+        warehouse folder, created when first asked for. Its tables stay after the session;
+        one whose catalog doesn't know them yet finds their files again."""
+        warehouse = cls(spark, f"{folder or spark.conf.get('spark.sql.warehouse.dir')}/{name}", name)
+        warehouse.create_hiring_tables()
+        return warehouse
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 

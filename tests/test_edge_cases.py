@@ -266,11 +266,11 @@ def test_responses_list_rejects_in_order(spark):
     bodies = [json.dumps([variant(id=31, name="x"), variant(id=32), variant(id=33, job_id="7")]),
               json.dumps([variant(id=34), variant(id=34), variant(id=35, name="y")])]
     plan = _plan(spark, _requests(spark, bodies), {"employees": _empty(spark, EMPLOYEES)})
-    got = {r["request_id"]: (r["status"], json.loads(r["body"])) for r in plan.responses().collect()}
+    got = {r["request_id"]: (r["status_code"], json.loads(r["body"])) for r in plan.responses().collect()}
     status, body = got[1]
     assert status == 200 and body["message"] == "Batch processed successfully"
-    assert [(t["pos"], t["error"], t["record"]["id"]) for t in body["failed_transactions"]] == [
-        (0, "Missing surname or name", 31), (2, "Problem with data type", 33)]
+    assert [(t["error"], t["id"]) for t in body["failed_transactions"]] == [
+        ("Missing surname or name", 31), ("Problem with data type", 33)]
     status, body = got[2]
     assert status == 400 and set(body) == {"message"}
     assert body["message"].startswith("Error while inserting valid format transactions")

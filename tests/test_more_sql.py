@@ -12,6 +12,7 @@ CASES = {
     "table_changes_since_backup": (snapshots.table_changes_since_backup,
                                    snapshots_sql.TABLE_CHANGES_SINCE_BACKUP_SQL),
     "snapshot_hires_by_quarter": (snapshots.snapshot_hires_by_quarter, snapshots_sql.SNAPSHOT_HIRES_BY_QUARTER_SQL),
+    "employee_record_history": (snapshots.employee_record_history, snapshots_sql.EMPLOYEE_RECORD_HISTORY_SQL),
     "column_null_profile": (profiles.column_null_profile, profiles_sql.COLUMN_NULL_PROFILE_SQL),
     "duplicate_job_titles": (profiles.duplicate_job_titles, profiles_sql.DUPLICATE_JOB_TITLES_SQL),
     "redelivered_requests": (ingest.redelivered_requests, profiles_sql.REDELIVERED_REQUESTS_SQL),
