@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import string
+import time
 import zlib
 
 import numpy as np
@@ -225,6 +226,37 @@ def test_articles_with_lists_tables_and_nested_containers():
                                     *(f"cell {n}{i}" for i in range(30)), f"end {n}"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class='has-sidebar'><nav>Home</nav><article><h1>A</h1><p>x</p></article></body>", "A\nx"),
+    ("<body class='single search-results'><div class='page share-enabled'><h1>T</h1><p>x</p></div><div class='sidebar'>no</div></body>", "T\nx"),
+    ("<article class='post share-enabled'><p>x y</p><section class='comments'><article class='comment'>no</article></section></article>", "x y"),
+    ("<form id='search'><main><p>x</p><div class='ad'>no</div></main></form><footer>no</footer>", "x"),
+    ("x &lt; y<p>z", "x < y\nz"), ("", ""), (None, "")])
+def test_names_of_containers_around_an_article_do_not_hide_it(page, text):
+    assert wrappers.main_text(page, None) == text
+
+
+def test_what_all_pages_of_a_host_say_is_no_content(spark):
+    rows = [(i, "http://a.example/x", f"<body><div class='c'><h1>{prose(3)} {i}</h1><p>Sign up for our letter</p><p>{prose(9)}</p></div>")
+            for i in range(30)]
+    rows += [(30, "http://a.example/y", "<body><div class='c'><p>short</p></div><div class='other'><h1>Another template</h1><p>with its text</p></div>"),
+             (31, "http://b.example/", rows[0][2]), (32, "http://b.example/", rows[0][2])]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, _, page in rows[:30]:
+        assert got[i].split("\n") == [part.split("</")[0] for part in (page.split("<h1>")[1], page.split("<p>")[2])]
+    assert "Another template\nwith its text" in got[30]
+    assert got[31] == got[32] and "Sign up" in got[31]            # two copies tell nothing of the host
+    assert wrappers.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_pages_of_unclosed_tags_take_little_time():
+    for page in ("<script " * 2_000, "<script " * 2_000 + ">", "<div>x" * 2_000, "<a href='" * 2_000 + ">"):
+        start = time.process_time()
+        wrappers.main_text(page, None)
+        assert time.process_time() - start < 5
+
+
 def test_every_kind_of_character_is_encoded_as_the_tokenizers_library_does():
     tokenizer = lexicon.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [f"A{chr(c)}b {chr(c)}" for c in range(0x250)]
