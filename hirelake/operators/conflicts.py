@@ -16,12 +16,19 @@ earliest undecided request is always accepted, so every round makes progress;
 conflict-free input needs no round at all. Each round is a few joins and
 aggregations over the contested claims only, written as one small table in
 the work folder so the lineage stays short.
+
+A chain of requests that each share an id with the next would need a round for
+every second link. So as soon as few enough claims are left for one task,
+which is at once for most inputs, that task decides them one request at a time.
 """
 
 from __future__ import annotations
 
+import sys
 from itertools import count
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +42,24 @@ REASONS = {
     "taken": "an id was inserted by an earlier request",
 }
 _STATIC_ORDER = ("unstorable", "repeated", "in_table")
+# Contested claims that one task decides in order; they take some tens of megabytes.
+SERIAL_CLAIMS = 200_000
+
+# Ship this module's Python helpers to the executors by value, so tasks do not
+# depend on the package being installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def decide_in_order(claims: pd.DataFrame) -> pd.DataFrame:
+    """Accept each request of one table whose ids no earlier accepted request has."""
+    taken, decided = set(), []
+    for request_id, ids in claims.groupby("request_id", sort=True)["id_value"]:
+        ids = set(ids)
+        accepted = taken.isdisjoint(ids)
+        if accepted:
+            taken |= ids
+        decided.append((request_id, accepted))
+    return pd.DataFrame(decided, columns=["request_id", "accepted"])
 
 
 def _reason_rows(df: DataFrame, code: str) -> DataFrame:
@@ -59,7 +84,7 @@ def ids_in_tables(claimed: DataFrame, existing_ids: DataFrame) -> DataFrame:
 
 
 def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: DataFrame,
-                      work_dir: str) -> DataFrame:
+                      work_dir: str, serial_claims: int = SERIAL_CLAIMS) -> DataFrame:
     """Decide every request; intermediate state is written under ``work_dir``.
 
     ``requests``: request_id, table_name for each distinct request with a valid body.
@@ -95,7 +120,14 @@ def resolve_conflicts(requests: DataFrame, validated: DataFrame, existing_ids: D
     # Each round reads only the claims still undecided, and decides at least the smallest request.
     decided = None
     for round_no in count():
-        if live.isEmpty():
+        left = live.limit(serial_claims + 1).count()
+        if not left:
+            break
+        if left <= serial_claims:
+            path = f"{work_dir}/in_order"
+            live.groupBy("table_name").applyInPandas(decide_in_order, "request_id long, accepted boolean").write.parquet(path)
+            done = spark.read.parquet(path)
+            decided = done if decided is None else decided.unionByName(done)
             break
         undecided = live.select("request_id").distinct()
         first = live.groupBy("table_name", "id_value").agg(F.min("request_id").alias("first_claimant"))
