@@ -39,7 +39,8 @@ REASONS = {
     "unstorable": "a value does not fit its column",
     "repeated": "an id repeats within the request",
     "in_table": "an id already exists in the table",
-    "taken": "an id was inserted by an earlier request",
+    # The same text: which of the two it is depends on how requests are cut into batches.
+    "taken": "an id already exists in the table",
 }
 _STATIC_ORDER = ("unstorable", "repeated", "in_table")
 # Contested claims that one task decides in order; they take some tens of megabytes.
