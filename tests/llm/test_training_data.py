@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import string
+import textwrap
 import time
 import zlib
 
@@ -200,6 +201,22 @@ def test_licenses_are_found_when_ordinary_text_has_their_words(spark):
     assert {(r["paragraph"], r["license"]) for r in got} == {(0, "MIT"), (1, "unknown")}
 
 
+def test_wrapped_notices_are_one_paragraph_and_other_licences_unknown(spark):
+    model = licenses.fit_licenses([prose(12) for _ in range(200)])
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# any later version.")
+    mit = textwrap.fill(max(licenses.TEMPLATES["MIT"], key=len), 70)
+    rows = [(1, f"{prose(9)}\n{gpl}\n{prose(9)}"), (2, mit), (3, "Licensed under the Zope Public License, version 2.1."), (4, "")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    got = {(r["doc_id"], r["paragraph"], r["n_lines"], r["license"], r["confirmed"]) for r in found}
+    assert got == {(1, 1, 4, "GPL", True), (2, 0, mit.count("\n") + 1, "MIT", True), (3, 0, 1, "unknown", False)}
+
+
+def test_licence_scan_of_an_empty_table(empty):
+    assert licenses.find_licenses(empty, licenses.train_on(empty)).count() == 0
+
+
 def test_main_texts_of_pages(spark):
     def page(title, *paragraphs):
         return (f"<html><head><title>t</title></head><body><div id='menu'>Home</div><div class='content'><h1>{title}</h1>"
