@@ -22,6 +22,7 @@ LOG_TABLES = {
     "quarantine": ("table_name STRING, file_path STRING, line_no INT, reason STRING, line STRING, "
                    "landed_at TIMESTAMP"),
     "sources": ("table_name STRING, id BIGINT, source STRING, file_path STRING, line_no INT, request_id BIGINT, pos INT"),
+    "merged_ids": "table_name STRING, id INT, merged_into INT",
     "loaded_files": ("table_name STRING, file_path STRING, landed_at TIMESTAMP, lines BIGINT, "
                      "loaded BIGINT, quarantined BIGINT"),
 }
