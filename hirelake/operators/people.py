@@ -45,25 +45,27 @@ def duplicate_hires(employees: DataFrame) -> DataFrame:
         lambda i: F.struct(i.alias("left_out"), F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))).alias("rest"))))
     forms = nodes.select("*", F.inline(F.concat(whole, F.coalesce(shorter, F.array().cast("array<struct<left_out:int,rest:string>>")))))
 
-    # Names with one rest differ in one character, so a day's list of them is short.
-    same_rest = forms.groupBy("department_id", "left_out", "rest", "day").agg(
-        F.collect_set("node").alias("nodes"), F.min(F.struct("first", "node")).alias("earliest"),
-        F.max(F.struct("last", "node")).alias("latest"))
-    following = Window.partitionBy("department_id", "left_out", "rest").orderBy("day")
-    near = F.col("next.first") - F.col("latest.last") <= DAY
-    one_changed = (same_rest.withColumn("next", F.lead("earliest").over(following))
-                   .select(F.explode(F.concat(
-                       F.transform("nodes", lambda n: F.struct(n.alias("a"), F.array_min("nodes").alias("b"))),
-                       F.when(near, F.array(F.struct(F.col("latest.node").alias("a"), F.col("next.node").alias("b"))))
-                       .otherwise(F.array().cast("array<struct<a:bigint,b:bigint>>")))).alias("link")).select("link.*"))
-
-    full = nodes.select("department_id", F.col("name").alias("rest"), F.explode(F.array(*(F.col("day") + d for d in (-1, 0, 1)))).alias("day"),
-                        F.col("node").alias("b"), F.col("first").alias("b_first"), F.col("last").alias("b_last"))
-    one_more = (forms.where("left_out > 0").join(full, ["department_id", "rest", "day"])
-                .where(F.greatest(F.col("b_first") - F.col("last"), F.col("first") - F.col("b_last")) <= DAY)
-                .select(F.col("node").alias("a"), "b"))
-
-    groups = connected_groups(one_changed.union(one_more).where("a != b"))
+    # Both windows use the one shuffle by department and rest.
+    forms = forms.repartition("department_id", "rest")
+    so_far = (Window.partitionBy("department_id", "rest", "left_out").orderBy("day", "first")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    by_day = Window.partitionBy("department_id", "rest").orderBy("day")
+    full = F.when(F.col("left_out") == 0, F.struct("first", "last", "node"))
+
+    def full_name_on(day: int) -> F.Column:
+        """The node named exactly ``rest``, ``day`` days from a row's own."""
+        return F.max(full).over(by_day.rangeBetween(day, day))
+
+    near = forms.select("node", "first", "last", "left_out", F.max(F.struct("last", "node")).over(so_far).alias("changed"),
+                        *(full_name_on(d).alias(name) for d, name in ((-1, "before"), (0, "same_day"), (1, "after"))))
+    longer = F.col("left_out") > 0
+    partners = F.array(F.when(F.col("first") - F.col("changed.last") <= DAY, F.col("changed.node")),
+                       F.when(longer & (F.col("first") - F.col("before.last") <= DAY), F.col("before.node")),
+                       F.when(longer, F.col("same_day.node")),
+                       F.when(longer & (F.col("after.first") - F.col("last") <= DAY), F.col("after.node")))
+    links = near.select(F.col("node").alias("a"), F.explode(F.array_compact(partners)).alias("b"))
+
+    groups = connected_groups(links)
     named = nodes.join(groups, "node", "left").select(*node_key, "n", F.coalesce("component", "node").alias("person"))
     sizes = named.groupBy("person").agg(F.sum("n").alias("entries")).where("entries > 1")
     return rows.join(named.join(sizes, "person"), node_key).select("id", "person", "entries")
