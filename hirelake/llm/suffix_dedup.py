@@ -32,6 +32,7 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 24
 BATCH_BYTES = 4 * 2 ** 20
 SLICE_BYTES = 1 << 18
+RUN_VALUES = 1 << 16        # values of small batches that are looked up together
 LAST = 2 ** 63 - 1
 BASE = 0x9E3779B97F4A7C15
 PART = "batch int, part int, data binary"
@@ -52,6 +53,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def hashes_between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of substrings, from the running sums of a slice."""
+    return mixed((sums[end] - sums[start]) * powers()[1][start])
+
+
 class Slice:
     """Some whole texts, or a part of a long one, with hashes of any of their substrings."""
 
@@ -70,7 +76,7 @@ class Slice:
         self.place = self.starts + np.repeat([p[1] for p in parts] - (ends - lengths), strings)
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * powers()[1][start])
+        return hashes_between(self.sums, start, end)
 
     def stretches(self) -> pd.DataFrame:
         """Runs of neighbouring strings that share an anchor: the anchor's hash, the
@@ -92,11 +98,11 @@ class Slice:
         last = np.r_[first[1:], len(anchor)] - 1
         return pd.DataFrame({
             "anchor": hashes[anchor[first]], "around": self.hash(self.starts[first], self.starts[last] + MATCH_BYTES),
-            "doc": self.doc[first], "place": self.place[first], "strings": last - first + 1, "first": first})
+            "doc": self.doc[first], "place": self.place[first], "strings": last - first + 1, "start": self.starts[first]})
 
 
 STRETCH = {"anchor": np.uint64, "around": np.uint64, "doc": np.int64, "place": np.int64,
-           "strings": np.int64, "first": np.int64}
+           "strings": np.int64, "start": np.int64}
 
 
 def slices(texts: list[bytes]) -> Iterator[Slice]:
@@ -130,21 +136,48 @@ class LevelFamily:
     def __init__(self) -> None:
         self.levels: list[np.ndarray] = []
 
-    def add(self, batch: np.ndarray) -> np.ndarray:
-        """Which values of the sorted batch were added before; then add the batch."""
-        seen = np.zeros(len(batch), bool)
+    def add(self, values: np.ndarray, batch: np.ndarray) -> np.ndarray:
+        """Which values an earlier batch has; then add them. ``batch`` rises, also from call to call."""
+        order = np.argsort(values, kind="stable")
+        run, batch = values[order], batch[order]
+        new = np.r_[True, run[1:] != run[:-1]][:len(run)]
+        which, run, first = np.cumsum(new) - 1, run[new], batch[new]
+        known = np.zeros(len(run), bool)
         for level in self.levels:
-            at = np.minimum(np.searchsorted(level, batch), len(level) - 1)
-            seen |= level[at] == batch
-        new = batch[~seen]
-        if len(new):
-            self.levels.append(new)
+            at = np.minimum(np.searchsorted(level, run), len(level) - 1)
+            known |= level[at] == run
+        seen = np.empty(len(values), bool)
+        seen[order] = known[which] | (first[which] < batch)
+        if not known.all():
+            self.levels.append(run[~known])
         while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
             last = self.levels.pop()
             self.levels[-1] = np.sort(np.concatenate([self.levels[-1], last]), kind="stable")
         return seen
 
 
+def seen_before(values: list[np.ndarray]) -> np.ndarray:
+    """For the values of successive batches, end to end: whether an earlier batch has them.
+
+    Small batches are sorted and looked up together, so the work grows with the
+    values and not with the number of batches."""
+    family, found, at = LevelFamily(), [np.zeros(0, bool)], 0
+    while at < len(values):
+        stop, size = at, 0
+        while stop < len(values) and size < RUN_VALUES:
+            size, stop = size + len(values[stop]), stop + 1
+        own = values[at:stop]
+        found.append(family.add(np.concatenate(own), np.repeat(np.arange(at, stop), [len(v) for v in own])))
+        at = stop
+    return np.concatenate(found)
+
+
+def flag_rows(rows: pd.DataFrame, flags: np.ndarray, sizes: list[int]) -> pd.DataFrame:
+    """The answers to the rows' values, which lie end to end in ``flags``."""
+    data, ends = flags.astype(np.uint8).tobytes(), np.cumsum(sizes)
+    return rows[["batch", "part"]].assign(data=[data[end - n:end] for end, n in zip(ends.tolist(), sizes)])
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """How suffixes are dealt: into ``2 ** part_bits`` parts by their first bits."""
@@ -162,12 +195,19 @@ class PassageIndex:
                          "part": pa.array([r[0] for r in rows], pa.int32()),
                          "data": pa.array([r[1] for r in rows], pa.binary())})
 
-    def suffixes(self, table: pa.Table) -> tuple[list[bytes], np.ndarray, pd.DataFrame, np.ndarray, np.ndarray]:
+    def suffixes(self, table: pa.Table, sums: list[np.ndarray] | None = None
+                 ) -> tuple[list[bytes], np.ndarray, pd.DataFrame, np.ndarray, np.ndarray]:
         """A batch's texts and ids in id order, its stretches sorted as a suffix array,
-        the first row of each different stretch, and the different one each row is."""
+        the first row of each different stretch, and the different one each row is.
+        ``sums`` gets the running sums of each slice, for hashes of more substrings."""
         table = table.sort_by("place")
         texts = [(t or "").encode() for t in table["text"].to_pylist()]
-        rows = pd.concat([s.stretches() for s in slices(texts)], ignore_index=True)
+        found = []
+        for i, piece in enumerate(slices(texts)):
+            found.append(piece.stretches().assign(slice=i))
+            if sums is not None:
+                sums.append(piece.sums)
+        rows = pd.concat(found, ignore_index=True)
         rows = rows.iloc[np.lexsort((rows["doc"], rows["around"], rows["anchor"]))].reset_index(drop=True)
         anchor, around = rows["anchor"].to_numpy(), rows["around"].to_numpy()
         new = np.r_[True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])][:len(rows)]
@@ -183,37 +223,32 @@ class PassageIndex:
     def scan_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
         """For each stretch of each batch: 1 if an earlier batch has it, plus 2 if its
         anchor also occurs in other surroundings."""
-        rows, family, found = rows.sort_values("batch"), LevelFamily(), []
-        for data in rows["data"]:
-            n = len(data) // 11
-            anchor, around = from_planes(data[:5 * n], 5), from_planes(data[5 * n:], 6)
-            pair = mixed(anchor * np.uint64(BASE) + around)
-            order = np.argsort(pair)
-            seen = np.empty(n, bool)
-            seen[order] = family.add(pair[order])
-            found.append((anchor, seen))
-        new = np.sort(np.concatenate([a[~s] for a, s in found]))
+        rows = rows.sort_values("batch")
+        sizes = [len(data) // 11 for data in rows["data"]]
+        anchors = [from_planes(data[:5 * n], 5) for data, n in zip(rows["data"], sizes)]
+        pairs = [mixed(anchor * np.uint64(BASE) + from_planes(data[5 * n:], 6))
+                 for data, n, anchor in zip(rows["data"], sizes, anchors)]
+        seen, anchor = seen_before(pairs), np.concatenate(anchors)
+        new = np.sort(anchor[~seen])
         several = np.unique(new[1:][new[1:] == new[:-1]])
-        flags = [(s + 2 * np.isin(a, several)).astype(np.uint8).tobytes() for a, s in found]
-        return rows[["batch", "part"]].assign(data=flags)
+        at = np.minimum(np.searchsorted(several, anchor), max(len(several) - 1, 0))
+        return flag_rows(rows, seen + 2 * (several[at] == anchor if len(several) else np.zeros(len(anchor), bool)), sizes)
 
     def edge_strings(self, table: pa.Table, flags: np.ndarray) -> tuple:
         """The single strings of stretches that the first round could not decide:
         hash, document and row of the suffix array, sorted by hash and document."""
-        texts, place, rows, firsts, which = self.suffixes(table)
-        rows["row"] = np.arange(len(rows))
+        sums: list[np.ndarray] = []
+        texts, place, rows, firsts, which = self.suffixes(table, sums)
         # Later documents of the batch with the same stretch are decided by the first one;
         # the first document needs the answers wherever the stretch occurs in it.
         doc = rows["doc"].to_numpy()
         in_first = place[doc] == place[doc[firsts[which]]]
         found = []
-        undecided = rows.loc[(flags[which] == 2) & in_first, ["doc", "place", "row"]]
-        for piece in slices(texts) if len(undecided) else ():
-            own = piece.stretches().merge(undecided, on=["doc", "place"])
+        for i, own in rows[(flags[which] == 2) & in_first].groupby("slice"):
             n = own["strings"].to_numpy()
             offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            start = piece.starts[np.repeat(own["first"].to_numpy(), n) + offset]
-            found.append(pd.DataFrame({"hash": piece.hash(start, start + MATCH_BYTES),
+            start = np.repeat(own["start"].to_numpy(), n) + offset
+            found.append(pd.DataFrame({"hash": hashes_between(sums[i], start, start + MATCH_BYTES),
                                        "doc": np.repeat(own["doc"].to_numpy(), n),
                                        "at": np.repeat(own["place"].to_numpy(), n) + offset}))
         strings = pd.concat(found, ignore_index=True) if found else pd.DataFrame(
@@ -231,9 +266,9 @@ class PassageIndex:
     @staticmethod
     def scan_strings(rows: pd.DataFrame) -> pd.DataFrame:
         """For each string of each batch: 1 if an earlier batch has it."""
-        rows, family = rows.sort_values("batch"), LevelFamily()
-        flags = [family.add(from_planes(data, 8)).astype(np.uint8).tobytes() for data in rows["data"]]
-        return rows[["batch", "part"]].assign(data=flags)
+        rows = rows.sort_values("batch")
+        values = [from_planes(data, 8) for data in rows["data"]]
+        return flag_rows(rows, seen_before(values), [len(v) for v in values])
 
     def remove(self, table: pa.Table, answers: pa.Table) -> pa.Table:
         """The batch's rows with what is left of their texts."""
@@ -304,7 +339,7 @@ def remove_repeated_passages(docs: DataFrame, batch_bytes: int = BATCH_BYTES) ->
     number = F.pandas_udf(lambda ids: pd.Series(np.searchsorted(limits, ids, side="left").astype("int32")), "int")
     rows = docs.select(F.struct(*columns).alias("row"), "text", place.alias("place"))
     batches = rows.withColumn("batch", number("place"))
-    index = PassageIndex(max(0, (n_batches // 2).bit_length()))
+    index = PassageIndex(max(0, (n_batches // 4).bit_length()))
 
     first = (batches.groupBy("batch").applyInArrow(lambda t: index.send_suffixes(t), PART)
              .groupBy("part").applyInPandas(index.scan_suffixes, PART).withColumn("round", F.lit(1)))

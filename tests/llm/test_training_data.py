@@ -10,6 +10,7 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -302,3 +303,19 @@ def test_codec_for_empty_tables_and_partitions(docs, empty):
     for table, n in ((empty, 0), (docs.where("doc_id = 1").repartition(4), 1)):
         codec = lexicon.WordCodec(table, path, 50)
         assert [len(r["ids"]) for r in table.select(codec.encode(F.col("text")).alias("ids")).collect()] == [2] * n
+
+
+def test_small_batches_are_looked_up_together(monkeypatch):
+    calls = []
+    add = suffix_dedup.LevelFamily.add
+    monkeypatch.setattr(suffix_dedup.LevelFamily, "add", lambda *a: calls.append(1) or add(*a))
+    rng = np.random.default_rng(3)
+    batches = [np.unique(rng.integers(0, 200_000, 100, dtype=np.uint64)) for _ in range(2_000)]
+    known, want = set(), []
+    for values in batches:
+        want += [v in known for v in values.tolist()]
+        known.update(values.tolist())
+    rows = pd.DataFrame({"batch": range(2_000), "part": 0, "data": [suffix_dedup.as_planes(v, 8) for v in batches]})
+    found = suffix_dedup.PassageIndex(0).scan_strings(rows)
+    assert [bool(x) for data in found["data"] for x in data] == want
+    assert len(calls) < 10
