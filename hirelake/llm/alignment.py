@@ -28,7 +28,7 @@ from hirelake.plans.jobs import job
 RANGE_CHARS = 1 << 15         # longer texts are cut into ranges of this size
 CONTEXT_CHARS = 1 << 11       # how far from a range's edge a word may begin or end
 FAN_IN = 16                   # fragments that one step of the tree composes
-TOKENS_AT_ONCE = 1 << 20      # what a task holds in arrays at a time
+TOKENS_AT_ONCE = 1 << 18      # what a task holds in arrays at a time
 PAIRS_IN_MEMORY = 1 << 20     # most frequent id pairs that every task gets; the rest are joined
 B_BITS = 32                   # an id pair is one number: A's id, then B's in so many bits
 
@@ -235,6 +235,15 @@ def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows
 
 
+def frequent_pairs(pairs: DataFrame, limit: int) -> DataFrame:
+    """The pairs above some frequency, at most ``limit``. Pairs are counted by classes of
+    frequency, so that no task sorts or holds many of them."""
+    frequency = F.floor(F.log2("n") * 16)
+    classes = sorted(pairs.groupBy(frequency.alias("class")).count().collect(), reverse=True)
+    fitting = [c["class"] for c, total in zip(classes, np.cumsum([c["count"] for c in classes])) if total <= limit]
+    return pairs.where(frequency >= fitting[-1] if fitting else F.lit(False))
+
+
 class Alignment:
     """The aligned tokens of all texts.
 
@@ -288,8 +297,7 @@ class Alignment:
         the best of their B id, the sum of its links' counts, and ``groups_sha256``, the
         digest of its groups as text (empty without tokens)."""
         spark, lengths = self.runs.sparkSession, self.lengths
-        # Written first, so that the driver gets the chosen rows only.
-        top = kept(self.pairs.orderBy(F.desc("n"), "pair").limit(pairs_in_memory), "frequent-pairs").toPandas().sort_values("pair")
+        top = frequent_pairs(self.pairs, pairs_in_memory).toArrow().to_pandas().sort_values("pair")
         frequent = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "n", "best")))
 
         def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.session import new_run_dir
 
 
+ROW_GROUP_BYTES = 16 * 2 ** 20     # what a task that writes a file holds in memory
+
+
 def kept(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
@@ -14,7 +17,7 @@ def kept(df: DataFrame, label: str) -> DataFrame:
     executor that is lost takes nothing with it.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,6 +21,9 @@ PERFORMANCE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows with long texts go to Python in small batches, so that a worker's memory stays small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # So do the files' columns: rows of a long text's tokens are read and written a few at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 

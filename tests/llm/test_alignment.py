@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirelake.llm import alignment
+from hirelake.session import configure
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -94,3 +96,22 @@ def test_ranges_cover_a_text_once():
             assert part[0] == " " and first + size <= len(part.encode())
             total += size
         assert total == len(text.encode())
+
+
+def test_frequent_pairs_are_chosen_without_a_sort(spark):
+    pairs = spark.range(1, 5_001).selectExpr("id as pair", "cast(5000 / id as long) as n", "true as best")
+    chosen = alignment.frequent_pairs(pairs, 100)
+    assert "TakeOrdered" not in chosen._jdf.queryExecution().toString()
+    ids = sorted(r["pair"] for r in chosen.collect())
+    assert 80 <= len(ids) <= 100 and ids == list(range(1, len(ids) + 1))
+    assert alignment.frequent_pairs(pairs, 0).count() == 0
+
+
+def test_python_gets_long_rows_a_few_at_a_time(spark):
+    rows = configure(spark).range(0, 600, 1, 1).selectExpr("repeat('x', 100000) as text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    assert max(r["n"] for r in rows.mapInArrow(sizes, "n long").collect()) < 200
