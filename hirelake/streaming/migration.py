@@ -23,10 +23,14 @@ from hirelake.specs import SPECS
 from hirelake.streaming.batches import append_saved, saved_batch
 
 
-def landed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int = 100) -> DataFrame:
+BATCH_BYTES = 4 * 2 ** 30    # files of this size in all make a micro-batch; each has fixed costs
+
+
+def landed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     text = (spark.readStream.format("text")
             .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .load(f"{root.rstrip('/')}/landing/{table}"))
     return with_file_metadata(text)
 
@@ -60,9 +64,10 @@ def migration_batch(warehouse, root: str, table: str, state_dir: str,
 
 
 def run_incremental_migration(spark: SparkSession, root: str, table: str, warehouse, state_dir: str,
-                              checkpoint: str, max_files_per_trigger: int = 100,
+                              checkpoint: str, max_files_per_trigger: int | None = None,
                               after_append: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Load every file landed under ``root/landing/<table>`` not loaded before, then stop."""
+    """Load every file landed under ``root/landing/<table>`` not loaded before, then stop.
+    A micro-batch takes 4 GB of files, or ``max_files_per_trigger``."""
     for t in (table, "quarantine", "loaded_files"):
         warehouse.create(t)
     query = (landed_stream(spark, root, table, max_files_per_trigger).writeStream
