@@ -17,6 +17,7 @@ from hirelake.sources.requests import parse_bodies, request_elements
 from hirelake.specs import EMPLOYEES
 
 DAY = 24 * 3600 * 1_000_000     # microseconds
+NODES_AT_ONCE = 50_000          # names of a day that a task compares; their shortened forms fit in memory
 
 
 def duplicate_hires(employees: DataFrame) -> DataFrame:
@@ -39,17 +40,33 @@ def duplicate_hires(employees: DataFrame) -> DataFrame:
     nodes = saved(rows.groupBy(*node_key).agg(F.min("id").alias("node"), F.min("at").alias("first"),
                                               F.max("at").alias("last"), F.count("*").alias("n")), "hires-by-day")
 
-    whole = F.array(F.struct(F.lit(0).alias("left_out"), F.col("name").alias("rest")))
-    shorter = F.when(F.length("name") > 0, F.transform(
-        F.sequence(F.lit(1), F.length("name")),
-        lambda i: F.struct(i.alias("left_out"), F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))).alias("rest"))))
-    forms = nodes.select("*", F.inline(F.concat(whole, F.coalesce(shorter, F.array().cast("array<struct<left_out:int,rest:string>>")))))
-
-    # Both windows use the one shuffle by department and rest.
-    forms = forms.repartition("department_id", "rest")
-    so_far = (Window.partitionBy("department_id", "rest", "left_out").orderBy("day", "first")
+    # What is left of a name without a character has the name's first or last part. Nodes are
+    # dealt by these parts and the names shortened afterwards, so that few rows are shuffled.
+    def part_length(rest: F.Column) -> F.Column:
+        return F.floor(rest / 4).cast("int") * 2
+
+    size = F.length("name")
+    own, shorter = part_length(size), part_length(F.greatest(size - 1, F.lit(0)))
+    parts = F.transform(F.array_distinct(F.array(own, shorter)), lambda n: F.struct(
+        n.alias("length"), (n == own).alias("whole"), ((n == shorter) & (size > 0)).alias("shortened")))
+    dealt = nodes.select("*", F.inline(parts)).select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("begins"))
+    part = F.when(F.col("begins"), F.substring("name", F.lit(1), F.col("length"))).otherwise(
+        F.substring("name", size - F.col("length") + 1, F.col("length")))
+    tasks = max(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count() // NODES_AT_ONCE)
+    dealt = (dealt.select("department_id", "name", "node", "first", "last", "length", "whole", "shortened", "begins",
+                          F.xxhash64("begins", part).alias("part")).repartition(tasks, "department_id", "part"))
+    places = F.when(F.col("begins"), F.sequence(F.col("length") + 1, size)).otherwise(
+        F.when(F.col("length") > 0, F.sequence(F.lit(1), F.col("length"))))
+    left_out = F.concat(F.when(F.col("whole"), F.array(F.lit(0))).otherwise(F.array().cast("array<int>")),
+                        F.coalesce(F.when(F.col("shortened"), places), F.array().cast("array<int>")))
+    i = F.col("left_out")
+    rest = F.when(i == 0, F.col("name")).otherwise(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size)))
+    forms = (dealt.select("department_id", "part", "name", "node", "first", "last", F.explode(left_out).alias("left_out"))
+             .select("department_id", "part", "node", "first", "last", F.floor(F.col("first") / DAY).alias("day"), "left_out", rest.alias("rest")))
+
+    so_far = (Window.partitionBy("department_id", "part", "rest", "left_out").orderBy("day", "first")
               .rowsBetween(Window.unboundedPreceding, -1))
-    by_day = Window.partitionBy("department_id", "rest").orderBy("day")
+    by_day = Window.partitionBy("department_id", "part", "rest").orderBy("day")
     full = F.when(F.col("left_out") == 0, F.struct("first", "last", "node"))
 
     def full_name_on(day: int) -> F.Column:

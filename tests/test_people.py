@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from hirelake.operators import people
 from hirelake.operators.components import connected_groups
@@ -124,3 +125,13 @@ def test_repair_leads_every_key_to_one_row(spark, data_dir):
     tables = {t: Counter(map(tuple, wh.read(t).collect())) for t in ("departments", "jobs", "merged_ids")}
     assert Counter(map(tuple, jobs.repair_star_schema(spark, data_dir, wh).collect())) == want
     assert tables == {t: Counter(map(tuple, wh.read(t).collect())) for t in tables}
+
+
+def test_names_are_shuffled_before_they_are_shortened(spark, monkeypatch):
+    seen, find = [], people.connected_groups
+    monkeypatch.setattr(people, "connected_groups", lambda links: seen.append(links) or find(links))
+    rows = spark.createDataFrame([(1, "Ana Made Up"), (2, "Ana Mad Up"), (3, "Someone Else")], "id long, name string")
+    found = people.duplicate_hires(rows.withColumns({"department_id": F.lit(1), "datetime": F.lit("2021-01-01").cast("timestamp")}))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (2, 1, 2)]
+    before_the_shuffle = seen[0]._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "left_out" not in before_the_shuffle
