@@ -16,6 +16,11 @@ def field(record: Column, name: str) -> Column:
     return F.try_variant_get(record, f'$["{name}"]', "variant")
 
 
+def is_object(value: Column) -> Column:
+    """Whether a VARIANT is a JSON object, without taking out more than one of its values."""
+    return F.try_variant_get(value, "$", "struct<id:variant>").isNotNull()
+
+
 def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 

@@ -1,8 +1,8 @@
 """Calendar helpers and strict wall-clock text parsers.
 
-Every parser checks the text's shape with a regular expression, takes the
-numbers out of it, and builds the timestamp with ``try_make_timestamp_ntz`` so
-impossible dates (February 30, hour 24) come back null instead of raising.
+Every parser checks the text's shape with a regular expression before it casts,
+so that only the intended forms are read; impossible dates (February 30, hour 24)
+come back null instead of raising.
 """
 
 from __future__ import annotations
@@ -23,18 +23,12 @@ SNAPSHOT_DATETIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0
 def parse_wallclock(text: Column | str, shape: str) -> Column:
     """Wall-clock TIMESTAMP_NTZ named by ``text`` if it has ``shape``, else null.
 
-    The numbers are taken in order: year, month, day, hour, minute, second and
-    an optional fraction of a second. Year 0 and second 60 are refused.
+    A cast reads such text at once, after an upper-case T and without the Z and a
+    one-digit day's space. Year 0 is refused.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parts = F.regexp_extract_all(text, F.lit(r"([0-9]+)"), 1)
-    num = [F.get(parts, i).cast("int") for i in range(6)]
-    frac = F.get(parts, 6)
-    seconds = num[5].cast("decimal(16,6)") + F.coalesce(
-        frac.cast("decimal(16,6)") / F.pow(F.lit(10), F.length(frac)).cast("decimal(16,0)"),
-        F.lit(0).cast("decimal(16,6)"))
-    ts = F.try_make_timestamp_ntz(num[0], num[1], num[2], num[3], num[4], seconds.cast("decimal(16,6)"))
-    return F.when(text.rlike(shape) & (num[0] >= 1) & (num[5] < 60), ts)
+    plain = F.replace(F.rtrim(F.upper(text), F.lit("Z")), F.lit("- "), F.lit("-"))
+    return F.when(text.rlike(shape) & ~text.startswith("0000"), plain.try_cast("timestamp_ntz"))
 
 
 def year_start(year: int) -> Column:

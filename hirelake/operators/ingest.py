@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.integers import in_int_range
 from hirelake.functions.json_text import with_error
+from hirelake.functions.json_values import is_object
 from hirelake.operators.conflicts import failure_message, ids_in_tables, resolve_conflicts
 from hirelake.operators.validation import check_columns, record_fields
 from hirelake.sources.requests import distinct_requests, parse_bodies
@@ -36,9 +37,8 @@ def record_checks(requests: DataFrame, specs: list[TableSpec]) -> DataFrame:
                            F.when(F.col("valid_body"), F.size("elements")).alias("elements"),
                            F.posexplode_outer("elements").alias("pos", "e")).select(
         "*", F.col("e.value").alias("element"), F.col("e.text").alias("element_text")).drop("e")
-    is_object = F.coalesce(F.try_variant_get("element", "$", "map<string,variant>").isNotNull(), F.lit(False))
     f = record_fields(specs)
-    with_fields = exploded.select("*", is_object.alias("is_object"), *f.columns())
+    with_fields = exploded.select("*", is_object(F.col("element")).alias("is_object"), *f.columns())
     checks = check_columns(specs, f, typed=True)
     checked = with_fields.select("request_id", "table_name", "valid_body", "elements",
                                  F.col("pos").cast("int").alias("pos"), "is_object", *checks)

@@ -94,14 +94,20 @@ def _by_table(specs: list[TableSpec], build) -> Column:
     return expr
 
 
-def check_columns(specs: list[TableSpec], f: RecordFields, typed: bool = False) -> list[Column]:
+def failed_check(specs: list[TableSpec], f: RecordFields) -> Column:
+    """Index of the record's first failing check by the rules of its request's table."""
+    return _by_table(specs, lambda s: first_failure(s, f)[0])
+
+
+def check_columns(specs: list[TableSpec], f: RecordFields, typed: bool = False,
+                  failed: Column | None = None) -> list[Column]:
     """error, field, record, id_value, violations (and typed ``v_<name>`` values).
 
-    The first failing check is found once per record (an index); the error
-    message and the field name are looked up from it.
+    The first failing check is found once per record (an index, or ``failed`` where
+    it is known); the error message and the field name are looked up from it.
     """
     failures = {s.name: first_failure(s, f) for s in specs}
-    index = _by_table(specs, lambda s: failures[s.name][0])
+    index = failed_check(specs, f) if failed is None else failed
     messages = _by_table(specs, lambda s: F.array(*[F.lit(m) for m in failures[s.name][1]]))
     names = _by_table(specs, lambda s: F.array(*[F.lit(x) for x in failures[s.name][2]]))
     cols = [
@@ -131,8 +137,12 @@ def validate_any(elements: DataFrame, specs: list[TableSpec] | None = None) -> D
     f = record_fields(specs)
     objects = (elements.where(F.col("is_object") & F.col("table_name").isin([s.name for s in specs]))
                .select("*", *f.columns()))
+    # Exploded, the failing check is a value of its own: a filter on errors reads it
+    # instead of checking each record, and taking out its fields, a second time.
+    checked = objects.select("*", F.explode(F.array(failed_check(specs, f))).alias("failed_check"))
     extra = [c for c in ("received_at",) if c in elements.columns]
-    return objects.select("request_id", "table_name", "pos", *extra, *check_columns(specs, f))
+    return checked.select("request_id", "table_name", "pos", *extra,
+                          *check_columns(specs, f, failed=F.col("failed_check")))
 
 
 def validate_elements(elements: DataFrame, spec: TableSpec) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.json_text import element_texts
+from hirelake.functions.json_values import is_object
 
 _ARRAY = r"\A[ \t\n\r]*\["
 # Numbers of this many digits, or with an exponent, may lose some in a VARIANT.
@@ -54,15 +55,20 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
 
 def request_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of a valid body: pos, element, is_object and the object's keys."""
-    exploded = (parsed.where("valid_body")
+    """One row per element of a valid body: pos, element, is_object and the object's keys.
+
+    Bodies without elements are dropped after the explode: a filter before it would parse
+    every body again.
+    """
+    exploded = (parsed
                 .select("request_id", "table_name", *(["received_at"] if "received_at" in parsed.columns else []),
-                        F.posexplode("elements").alias("pos", "e"))
+                        F.posexplode_outer("elements").alias("pos", "e"))
+                .where(F.col("pos").isNotNull())
                 .select("*", F.col("e.value").alias("element"), F.col("e.text").alias("element_text")).drop("e"))
     as_map = F.try_variant_get(F.col("element"), "$", "map<string,variant>")
     return (exploded.withColumn("pos", F.col("pos").cast("int"))
             .withColumn("keys", F.sort_array(F.map_keys(as_map)))
-            .withColumn("is_object", F.col("keys").isNotNull()))
+            .withColumn("is_object", is_object(F.col("element"))))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:

@@ -41,6 +41,14 @@ def test_validation_stays_in_the_jvm(spark, small_dir):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
+def test_filters_neither_parse_nor_check_records_again(spark, small_dir):
+    reqs = HiringData(spark, small_dir).insert_requests
+    checked = validate_any(Q.request_elements(Q.parse_bodies(Q.distinct_requests(reqs))))
+    text = plan_text(checked.where("error IS NOT NULL").groupBy("error").count())
+    filters = re.findall(r"^\(\d+\) Filter.*?\n\n", text, re.M | re.S)
+    assert filters and not any("parseJson" in f or "schemaOfVariant" in f for f in filters)
+
+
 def test_first_line_wins_without_a_window(spark, small_dir):
     lines = HiringData(spark, small_dir).history_lines
     text = plan_text(M.classify_lines(lines, EMPLOYEES))
