@@ -12,6 +12,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,17 +38,32 @@ def parts(text: str) -> list[str]:
     return found
 
 
-def _elements(text: str | None) -> list[str] | None:
-    try:
-        return None if text is None else parts(text)
-    except (ValueError, IndexError):      # not a JSON array
-        return None
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def element_texts(arrays: pd.Series) -> pd.Series:
-    """Each element of a JSON array as its own text; null for null and for other text."""
-    return pd.Series([_elements(a) for a in arrays], dtype=object)
+_SPACE = r"[ \t\n\r]*+"
+_STRING_REST = r'(?:[^"\\]|\\.)*+"'          # of a string after its opening quote
+_NESTED = f'"{_STRING_REST}'
+for _ in range(30):                          # an object or array of up to 30 levels, with all that it holds
+    _NESTED = rf'[\[{{](?:[^\[\]{{}}"]++|"{_STRING_REST}|{_NESTED})*+[\]}}]'
+
+
+def element_texts(arrays: Column) -> Column:
+    """Each element of a valid JSON array as its own text, as it was written. In arrays
+    nested too deep for a pattern only objects have one, with all digits but respaced."""
+    inside = F.regexp_replace(arrays, rf"\A{_SPACE}\[", "")
+    cut = F.regexp_extract_all(inside, F.lit(rf'{_NESTED}|"{_STRING_REST}|[^\[\]{{}}", \t\n\r]++'), F.lit(0))
+    return F.when(arrays.rlike(rf"\A{_SPACE}{_NESTED}{_SPACE}\z"), cut).otherwise(_parsed_objects(arrays))
+
+
+def _parsed_objects(arrays: Column) -> Column:
+    """Spark's parser keeps strings as they are, but not numbers. So each string gets an
+    ``s`` in front, each number becomes a string that begins with ``n``, and both are undone
+    in the elements."""
+    strings = F.regexp_replace(arrays, F.lit(f'"({_STRING_REST})'), F.lit('"s$1'))
+    # JSON has no raw control characters, so these two stand only around numbers.
+    numbers = F.regexp_replace(strings, F.lit(f'("{_STRING_REST})|(-?[0-9][-+.0-9eE]*+)'), F.lit("$1\x01$2\x02"))
+    for marks, text in (("\x01\x02", ""), ("\x01", '"n'), ("\x02", '"')):
+        numbers = F.replace(numbers, F.lit(marks), F.lit(text))
+    undone = lambda e: F.regexp_replace(e, F.lit(f'"n([^"]*+)"|(")s({_STRING_REST})'), F.lit("$1$2$3"))
+    return F.transform(F.from_json(numbers, "array<string>"), lambda e: F.when(e.startswith("{"), undone(e)))
 
 
 def _with_error(record: str, error: str) -> str:

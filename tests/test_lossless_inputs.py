@@ -41,6 +41,16 @@ def test_integers_of_any_length(spark):
     assert got[0]["violations"] == ["id"]
 
 
+@pytest.mark.parametrize("depth", [1, 500])
+def test_records_keep_numbers_and_strings_as_sent(spark, depth):
+    record = r'{"n":[1.10,-12345678901234567890.50,1e40],"s-1":"n5","\"1\u0001":"\u00012\u0002 \\","x":{"n":-0.0,"":"s"}}'
+    record = record[:-1] + ',"y":' + "[" * depth + "]" * depth + "}"
+    rows = spark.createDataFrame([(1, "departments", f'[7, "{{", {record}, {{"id":1}}]')], "request_id long, table_name string, body string")
+    got = {r["pos"]: r["record"] for r in validate_all(request_elements(parse_bodies(rows))).collect()}
+    exact = {"parse_int": str, "parse_float": str}
+    assert json.loads(got[2], **exact) == json.loads(record, **exact) and json.loads(got[3]) == {"id": 1}
+
+
 def test_csv_round_trip_keeps_text_and_types(spark, tmp_path):
     names = [" Sales ", "", None, 'a "b"', "a,b", "a\nb", "\\N", "a\\"]
     rows = spark.createDataFrame(list(enumerate(names)), "id int, name string")
